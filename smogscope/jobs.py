@@ -14,7 +14,8 @@ from smogscope.plans import calendar_stats as cs
 from smogscope.plans import county_rankings as cr
 from smogscope.plans import readings_filters as rf
 from smogscope.plans import weekly_changes as wc
-from smogscope.sources.tables import read_readings
+from smogscope.plans import words as wd
+from smogscope.sources.tables import read_note_lines, read_readings
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +142,25 @@ def top_yearly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_yearly_changes_all_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.top_yearly_changes_all_counties(_readings(spark, data_dir))
+
+
+# --- station-log words ---------------------------------------------------------
+
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wd.tokenize(read_note_lines(spark, data_dir))
+
+
+def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wd.word_count_by_file(read_note_lines(spark, data_dir))
+
+
+def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wd.top_words(read_note_lines(spark, data_dir))
+
+
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wd.approx_distinct_words(read_note_lines(spark, data_dir))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wd.approx_top_words(read_note_lines(spark, data_dir))
