@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smogscope.plans import calendar_stats as cs
+from smogscope.plans import export_current as ec
+from smogscope.plans import ingest as ig
 from smogscope.plans import county_rankings as cr
 from smogscope.plans import readings_filters as rf
 from smogscope.plans import weekly_changes as wc
 from smogscope.plans import words as wd
-from smogscope.sources.tables import read_note_lines, read_readings
+from smogscope.session import work_dir
+from smogscope.sources.readings_csv import read_readings_csv, write_readings_csv
+from smogscope.sources.tables import read_export, read_note_lines, read_reading_lines, read_readings
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +168,41 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.approx_top_words(read_note_lines(spark, data_dir))
+
+
+# --- ingest ----------------------------------------------------------------------
+
+def scan_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings of every good CSV line; bad non-empty lines go to a quarantine folder."""
+    lines = read_reading_lines(spark, data_dir)
+    ig.reading_lines_rejects(lines).write.mode("overwrite").parquet(
+        f"{work_dir(spark, 'scan_readings_csv')}/quarantine")
+    return ig.scan_readings_csv(lines)
+
+
+def reading_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.reading_lines_rejects(read_reading_lines(spark, data_dir))
+
+
+def ingest_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the export records into readings CSV (and a quarantine); return the CSV read back."""
+    raw = read_export(spark, data_dir)
+    out = work_dir(spark, "ingest_json_export")
+    ig.export_quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_readings_csv(ig.ingest_export(raw), f"{out}/readings")
+    return read_readings_csv(spark, f"{out}/readings")
+
+
+def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.export_quarantine(read_export(spark, data_dir))
+
+
+def export_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.export_batch_profile(read_export(spark, data_dir))
+
+
+def export_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all export batches into a fresh current-record table and return its latest version."""
+    target = f"{work_dir(spark, 'export_latest_records')}/current"
+    ec.upsert_export(spark, target, read_export(spark, data_dir))
+    return ec.read_current(spark, target)
