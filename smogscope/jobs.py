@@ -9,16 +9,20 @@ return the DataFrame of what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogscope.plans import calendar_stats as cs
 from smogscope.plans import export_current as ec
 from smogscope.plans import ingest as ig
 from smogscope.plans import county_rankings as cr
 from smogscope.plans import readings_filters as rf
+from smogscope.plans import reports as rp
 from smogscope.plans import weekly_changes as wc
 from smogscope.plans import words as wd
 from smogscope.session import work_dir
 from smogscope.sources.readings_csv import read_readings_csv, write_readings_csv
+from smogscope.sources.text_files import write_lines, write_sorted_lines
+from smogscope.sources.weekly_csv import read_weekly_csv, write_weekly_csv
 from smogscope.sources.tables import read_export, read_note_lines, read_reading_lines, read_readings
 
 
@@ -45,11 +49,19 @@ def mean_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cs.weekday_extremes(_readings(spark, data_dir))
+    """Weekday extremes; also written as the 'Lowest day' / 'Highest Day' report file."""
+    result = cs.weekday_extremes(_readings(spark, data_dir))
+    lines = rp.labelled_extremes(result, "weekday", first_line=1)
+    write_lines(lines, f"{work_dir(spark, 'weekday_extremes')}/report")
+    return result
 
 
 def month_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cs.month_extremes(_readings(spark, data_dir))
+    """Month extremes; also written as the 'Lowest' / 'Highest' report file."""
+    result = cs.month_extremes(_readings(spark, data_dir))
+    lines = rp.labelled_extremes(result, "month", first_line=1)
+    write_lines(lines, f"{work_dir(spark, 'month_extremes')}/report")
+    return result
 
 
 def weekday_extremes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +103,19 @@ def approx_county_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- rankings and selections -------------------------------------------------
 
 def cleanest_counties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cr.cleanest_counties(_readings(spark, data_dir))
+    """The ten cleanest counties of 2020; also written as 'county<TAB>mean' report lines."""
+    result = cr.cleanest_counties(_readings(spark, data_dir))
+    lines = rp.county_value_lines(result, "mean_aqi", [F.col("mean_aqi").asc(), F.col("county").asc()])
+    write_lines(lines, f"{work_dir(spark, 'cleanest_counties')}/report")
+    return result
 
 
 def worst_counties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cr.worst_counties(_readings(spark, data_dir))
+    """The ten worst counties of 2020; also written as 'county<TAB>mean' report lines."""
+    result = cr.worst_counties(_readings(spark, data_dir))
+    lines = rp.county_value_lines(result, "mean_aqi", [F.col("mean_aqi").desc(), F.col("county").desc()])
+    write_lines(lines, f"{work_dir(spark, 'worst_counties')}/report")
+    return result
 
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +136,13 @@ def weekly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.weekly_means(_readings(spark, data_dir))
 
 
+def weekly_means_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly means written as 'county,WW,year,mean' files and read back with a declared schema."""
+    path = f"{work_dir(spark, 'weekly_means_roundtrip')}/weekly"
+    write_weekly_csv(wc.weekly_means(_readings(spark, data_dir)), path)
+    return read_weekly_csv(spark, path)
+
+
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.week_over_week(_readings(spark, data_dir))
 
@@ -125,7 +152,18 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wc.largest_weekly_change(_readings(spark, data_dir))
+    """Largest weekly change per county, in two steps joined by a stored table.
+
+    The weekly means are written as comma-separated files and read back,
+    which also cuts the lineage; the change report is then written as
+    'county<TAB>change' lines in county order.
+    """
+    out = work_dir(spark, "largest_weekly_change")
+    write_weekly_csv(wc.weekly_means(_readings(spark, data_dir)), f"{out}/weekly")
+    weekly = read_weekly_csv(spark, f"{out}/weekly")
+    result = wc.largest_change_of_weekly(weekly)
+    write_lines(rp.weekly_change_lines(result), f"{out}/report")
+    return result
 
 
 def largest_weekly_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,3 +244,31 @@ def export_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{work_dir(spark, 'export_latest_records')}/current"
     ec.upsert_export(spark, target, read_export(spark, data_dir))
     return ec.read_current(spark, target)
+
+
+def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts; also written as 'word<TAB>count' lines in word byte order (ordered part files)."""
+    counts = wd.word_count(read_note_lines(spark, data_dir))
+    lines = counts.select("word", F.concat_ws("\t", "word", F.col("count").cast("string")).alias("line"))
+    write_sorted_lines(lines, f"{work_dir(spark, 'word_count')}/report", order_col="word")
+    return counts
+
+
+# --- reports -----------------------------------------------------------------------
+
+def extremes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = rp.extremes_report(_readings(spark, data_dir))
+    write_lines(lines, f"{work_dir(spark, 'extremes_report')}/report")
+    return lines
+
+
+def weekly_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = rp.weekly_change_report(_readings(spark, data_dir))
+    write_lines(lines, f"{work_dir(spark, 'weekly_change_report')}/report")
+    return lines
+
+
+def yearly_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = rp.yearly_changes_report(_readings(spark, data_dir))
+    write_lines(lines, f"{work_dir(spark, 'yearly_changes_report')}/report")
+    return lines

@@ -45,7 +45,12 @@ def largest_weekly_change(readings: DataFrame) -> DataFrame:
     earliest change wins an exact tie of magnitudes; a county with one week
     or only zero changes gets 0.0.  Nothing is rounded.
     """
-    changes = ch.week_over_week(weekly_means(readings))
+    return largest_change_of_weekly(weekly_means(readings))
+
+
+def largest_change_of_weekly(weekly: DataFrame) -> DataFrame:
+    """:func:`largest_weekly_change` from weekly means already computed (county, year, week, mean_aqi)."""
+    changes = ch.week_over_week(weekly)
     return ch.largest_change(changes, ["county"], ["year", "week"])
 
 

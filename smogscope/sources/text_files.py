@@ -15,7 +15,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], text_col: str =
     final newline does not make an extra empty line.  Carriage returns are
     kept (the parsers decide what a trailing CR means).
     """
-    files = spark.read.option("wholetext", "true").text(paths if isinstance(paths, str) else list(paths))
+    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
     lines = files.select(
         F.input_file_name().alias("path"),
         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", text_col),
