@@ -15,6 +15,7 @@ from smogscope.plans import calendar_stats as cs
 from smogscope.plans import export_current as ec
 from smogscope.plans import ingest as ig
 from smogscope.plans import county_rankings as cr
+from smogscope.plans import profiles as pf
 from smogscope.plans import readings_filters as rf
 from smogscope.plans import reports as rp
 from smogscope.plans import weekly_changes as wc
@@ -272,3 +273,13 @@ def yearly_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = rp.yearly_changes_report(_readings(spark, data_dir))
     write_lines(lines, f"{work_dir(spark, 'yearly_changes_report')}/report")
     return lines
+
+
+# --- profiles and forecasts ----------------------------------------------------------
+
+def county_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.county_profile_clusters(_readings(spark, data_dir))
+
+
+def weekly_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.weekly_aqi_forecast(_readings(spark, data_dir))
