@@ -22,7 +22,9 @@ from smogscope.plans import weekly_changes as wc
 from smogscope.plans import words as wd
 from smogscope.session import work_dir
 from smogscope.sources.readings_csv import read_readings_csv, write_readings_csv
-from smogscope.sources.text_files import write_lines, write_sorted_lines
+from smogscope.sources.text_files import (
+    read_lines, read_text, write_lines, write_sorted_lines, write_text_files,
+)
 from smogscope.sources.weekly_csv import read_weekly_csv, write_weekly_csv
 from smogscope.sources.tables import read_export, read_note_lines, read_reading_lines, read_readings
 
@@ -283,3 +285,19 @@ def county_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.weekly_aqi_forecast(_readings(spark, data_dir))
+
+
+# --- text files and report sinks -----------------------------------------------------
+
+def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-log lines written out as text files (one per log) and scanned back, one row per line."""
+    out = f"{work_dir(spark, 'scan_text')}/notes"
+    write_text_files(read_note_lines(spark, data_dir), out)
+    return read_text(spark, out).select("value")
+
+
+def sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly change report written to its single file and read back with line numbers."""
+    out = f"{work_dir(spark, 'sink_report')}/report"
+    write_lines(rp.weekly_change_report(_readings(spark, data_dir)), out)
+    return read_lines(spark, out).select(F.col("line_no").cast("int").alias("line_no"), "line")

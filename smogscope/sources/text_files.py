@@ -8,6 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``value``: one row per line of the given text files or folders.
+
+    Only LF ends a line, so a carriage return stays part of its line's text.
+    """
+    return spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
+
+
+def write_text_files(lines: DataFrame, path: str, file_col: str = "path", order_col: str = "line_no",
+                     text_col: str = "value") -> None:
+    """Write ``text_col`` as text, one folder per ``file_col`` value, lines in ``order_col`` order.
+
+    Rows are shuffled by file, so each file's lines land in one part file,
+    sorted; earlier output at ``path`` is replaced.
+    """
+    (lines.repartition(file_col).sortWithinPartitions(file_col, order_col)
+     .select(file_col, text_col).write.mode("overwrite").partitionBy(file_col).text(path))
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str], text_col: str = "line") -> DataFrame:
     """path, line_no (from 1), <text_col>: every line of the given text files.
 

@@ -78,3 +78,14 @@ def test_read_lines_numbers_lines_per_file(spark, tmp_path):
     got = sorted((os.path.basename(r.path), r.line_no, r.line) for r in read_lines(spark, str(tmp_path)).collect())
     assert got == [("a.txt", 1, "x\r"), ("a.txt", 2, ""), ("a.txt", 3, "y z"), ("b.txt", 1, "only")]
     assert spark.range(1).select(F.lit(1)).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_files_round_trip(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    assert_same(jobs.scan_text(spark, data_dir), data_dir, "SELECT value FROM note_lines")
+
+
+def test_report_sink_round_trip(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    assert_same(jobs.sink_report(spark, data_dir), data_dir, rp.WEEKLY_CHANGE_REPORT_SQL)
