@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from smogscope.plans import calendar_stats as cs
 from smogscope.plans import export_current as ec
+from smogscope.plans import export_history as eh
 from smogscope.plans import ingest as ig
 from smogscope.plans import county_rankings as cr
 from smogscope.plans import profiles as pf
@@ -301,3 +302,17 @@ def sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'sink_report')}/report"
     write_lines(rp.weekly_change_report(_readings(spark, data_dir)), out)
     return read_lines(spark, out).select(F.col("line_no").cast("int").alias("line_no"), "line")
+
+
+# --- further analyses -------------------------------------------------------------------
+
+def county_weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wc.county_weekly_anomalies(_readings(spark, data_dir))
+
+
+def export_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eh.export_correction_log(read_export(spark, data_dir))
+
+
+def pollutant_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eh.pollutant_mix_by_state(read_export(spark, data_dir))

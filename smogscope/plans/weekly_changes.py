@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogscope.operators import changes as ch
@@ -174,3 +174,33 @@ FROM t ORDER BY magnitude DESC, county DESC, week DESC LIMIT 25
 TOP_YEARLY_CHANGES_SQL = _top_yearly_sql(
     "county IN (" + ", ".join(f"'{c}'" for c in REPORT_COUNTIES) + ")")
 TOP_YEARLY_CHANGES_ALL_COUNTIES_SQL = _top_yearly_sql("TRUE")
+
+
+def county_weekly_anomalies(readings: DataFrame, min_years: int = 3) -> DataFrame:
+    """county, year, week, mean_aqi, norm_mean, norm_sd, z for every observed week.
+
+    The norm of a (county, week number) is the mean and sample standard
+    deviation of its weekly means over all observed years; z is the week's
+    distance from the norm in standard deviations, NULL when the week number
+    has fewer than ``min_years`` years or no spread.  The window holds one row
+    per year of a (county, week), so it stays small for any county.
+    """
+    weekly = weekly_means(readings)
+    w = Window.partitionBy("county", "week")
+    stats = weekly.select(
+        "county", "year", "week", "mean_aqi",
+        F.avg("mean_aqi").over(w).alias("norm_mean"),
+        F.stddev_samp("mean_aqi").over(w).alias("norm_sd"),
+        F.count(F.lit(1)).over(w).alias("years"),
+    )
+    z = F.when((F.col("years") >= min_years) & (F.col("norm_sd") > 0),
+               (F.col("mean_aqi") - F.col("norm_mean")) / F.col("norm_sd"))
+    return stats.select("county", "year", "week", "mean_aqi", "norm_mean", "norm_sd", z.alias("z"))
+
+
+COUNTY_WEEKLY_ANOMALIES_SQL = f"""
+SELECT county, year, week, mean_aqi, avg(mean_aqi) OVER w AS norm_mean, stddev_samp(mean_aqi) OVER w AS norm_sd,
+       CASE WHEN count(*) OVER w >= 3 AND stddev_samp(mean_aqi) OVER w > 0
+            THEN (mean_aqi - avg(mean_aqi) OVER w) / stddev_samp(mean_aqi) OVER w END AS z
+FROM ({WEEKLY}) WINDOW w AS (PARTITION BY county, week)
+"""

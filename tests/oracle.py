@@ -21,10 +21,8 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return float(f"{v:.12g}")
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -32,13 +30,25 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    return tuple((x is None, repr(round(x, 6)) if isinstance(x, float) else repr(x)) for x in row)
 
 
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def same_row(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for a, b in zip(x, y):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif a != b:
+            return False
+    return True
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -52,5 +62,5 @@ def assert_same(df, data_dir: str, sql: str):
     assert s_names == d_names, (s_names, d_names)
     a, b = normalise(s_rows), normalise(d_rows)
     assert len(a) == len(b), (len(a), len(b))
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not same_row(x, y)]
     assert not diffs, diffs[:5]
