@@ -8,6 +8,8 @@ return the DataFrame of what was written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_readings(spark, data_dir)
 
 
+def _with_report(spark: SparkSession, name: str, result: DataFrame, lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write ``lines(result)`` as the job's report file and return ``result``.
+
+    Only for small results (a few rows per county at most): the result is
+    persisted so that the report and the caller share one computation.
+    """
+    result = result.persist()
+    write_lines(lines(result), f"{work_dir(spark, name)}/report")
+    return result
+
+
 # --- calendar statistics ---------------------------------------------------------
 
 def calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,18 +67,14 @@ def mean_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday extremes; also written as the 'Lowest day' / 'Highest Day' report file."""
-    result = cs.weekday_extremes(_readings(spark, data_dir))
-    lines = rp.labelled_extremes(result, "weekday", first_line=1)
-    write_lines(lines, f"{work_dir(spark, 'weekday_extremes')}/report")
-    return result
+    return _with_report(spark, "weekday_extremes", cs.weekday_extremes(_readings(spark, data_dir)),
+                        lambda r: rp.labelled_extremes(r, "weekday", first_line=1))
 
 
 def month_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month extremes; also written as the 'Lowest' / 'Highest' report file."""
-    result = cs.month_extremes(_readings(spark, data_dir))
-    lines = rp.labelled_extremes(result, "month", first_line=1)
-    write_lines(lines, f"{work_dir(spark, 'month_extremes')}/report")
-    return result
+    return _with_report(spark, "month_extremes", cs.month_extremes(_readings(spark, data_dir)),
+                        lambda r: rp.labelled_extremes(r, "month", first_line=1))
 
 
 def weekday_extremes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,18 +117,16 @@ def approx_county_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanest_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cleanest counties of 2020; also written as 'county<TAB>mean' report lines."""
-    result = cr.cleanest_counties(_readings(spark, data_dir))
-    lines = rp.county_value_lines(result, "mean_aqi", [F.col("mean_aqi").asc(), F.col("county").asc()])
-    write_lines(lines, f"{work_dir(spark, 'cleanest_counties')}/report")
-    return result
+    order = [F.col("mean_aqi").asc(), F.col("county").asc()]
+    return _with_report(spark, "cleanest_counties", cr.cleanest_counties(_readings(spark, data_dir)),
+                        lambda r: rp.county_value_lines(r, "mean_aqi", order))
 
 
 def worst_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten worst counties of 2020; also written as 'county<TAB>mean' report lines."""
-    result = cr.worst_counties(_readings(spark, data_dir))
-    lines = rp.county_value_lines(result, "mean_aqi", [F.col("mean_aqi").desc(), F.col("county").desc()])
-    write_lines(lines, f"{work_dir(spark, 'worst_counties')}/report")
-    return result
+    order = [F.col("mean_aqi").desc(), F.col("county").desc()]
+    return _with_report(spark, "worst_counties", cr.worst_counties(_readings(spark, data_dir)),
+                        lambda r: rp.county_value_lines(r, "mean_aqi", order))
 
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +169,10 @@ def largest_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     which also cuts the lineage; the change report is then written as
     'county<TAB>change' lines in county order.
     """
-    out = work_dir(spark, "largest_weekly_change")
-    write_weekly_csv(wc.weekly_means(_readings(spark, data_dir)), f"{out}/weekly")
-    weekly = read_weekly_csv(spark, f"{out}/weekly")
-    result = wc.largest_change_of_weekly(weekly)
-    write_lines(rp.weekly_change_lines(result), f"{out}/report")
-    return result
+    weekly_dir = f"{work_dir(spark, 'largest_weekly_change')}/weekly"
+    write_weekly_csv(wc.weekly_means(_readings(spark, data_dir)), weekly_dir)
+    result = wc.largest_change_of_weekly(read_weekly_csv(spark, weekly_dir))
+    return _with_report(spark, "largest_weekly_change", result, rp.weekly_change_lines)
 
 
 def largest_weekly_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,21 +266,15 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------------
 
 def extremes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = rp.extremes_report(_readings(spark, data_dir))
-    write_lines(lines, f"{work_dir(spark, 'extremes_report')}/report")
-    return lines
+    return _with_report(spark, "extremes_report", rp.extremes_report(_readings(spark, data_dir)), lambda lines: lines)
 
 
 def weekly_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = rp.weekly_change_report(_readings(spark, data_dir))
-    write_lines(lines, f"{work_dir(spark, 'weekly_change_report')}/report")
-    return lines
+    return _with_report(spark, "weekly_change_report", rp.weekly_change_report(_readings(spark, data_dir)), lambda lines: lines)
 
 
 def yearly_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = rp.yearly_changes_report(_readings(spark, data_dir))
-    write_lines(lines, f"{work_dir(spark, 'yearly_changes_report')}/report")
-    return lines
+    return _with_report(spark, "yearly_changes_report", rp.yearly_changes_report(_readings(spark, data_dir)), lambda lines: lines)
 
 
 # --- profiles and forecasts ----------------------------------------------------------
