@@ -35,20 +35,19 @@ def build_session(app_name: str = "smogscope", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, or the context's checkpoint dir.
 
-    When the setting is missing, a local session gets a fresh temporary
-    folder (one machine, so it is shared); a cluster session raises, because
-    a machine-local folder would not be visible to the executors.
+    When neither is set, a local session gets a fresh temporary folder (one
+    machine, so it is shared); a cluster session raises, because a
+    machine-local folder would not be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="smogscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="smogscope-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
