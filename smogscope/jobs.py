@@ -36,14 +36,16 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_readings(spark, data_dir)
 
 
-def _with_report(spark: SparkSession, name: str, result: DataFrame, lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Write ``lines(result)`` as the job's report file and return ``result``.
+def _with_report(spark: SparkSession, name: str, result: DataFrame,
+                 lines: Callable[[DataFrame], DataFrame], out: str | None = None) -> DataFrame:
+    """Write ``lines(result)`` as the report file ``<out>/report`` and return ``result``.
 
-    Only for small results (a few rows per county at most): the result is
-    persisted so that the report and the caller share one computation.
+    ``out`` defaults to a fresh folder for job ``name``.  Only for small
+    results (a few rows per county at most): the result is persisted so that
+    the report and the caller share one computation.
     """
     result = result.persist()
-    write_lines(lines(result), f"{work_dir(spark, name)}/report")
+    write_lines(lines(result), f"{out or work_dir(spark, name)}/report")
     return result
 
 
@@ -169,10 +171,10 @@ def largest_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     which also cuts the lineage; the change report is then written as
     'county<TAB>change' lines in county order.
     """
-    weekly_dir = f"{work_dir(spark, 'largest_weekly_change')}/weekly"
-    write_weekly_csv(wc.weekly_means(_readings(spark, data_dir)), weekly_dir)
-    result = wc.largest_change_of_weekly(read_weekly_csv(spark, weekly_dir))
-    return _with_report(spark, "largest_weekly_change", result, rp.weekly_change_lines)
+    out = work_dir(spark, "largest_weekly_change")
+    write_weekly_csv(wc.weekly_means(_readings(spark, data_dir)), f"{out}/weekly")
+    result = wc.largest_change_of_weekly(read_weekly_csv(spark, f"{out}/weekly"))
+    return _with_report(spark, "largest_weekly_change", result, rp.weekly_change_lines, out=out)
 
 
 def largest_weekly_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
