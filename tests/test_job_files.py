@@ -17,7 +17,12 @@ def latest_output(spark, name, *parts):
 
 def part_lines(folder):
     files = sorted(glob.glob(os.path.join(folder, "part-*")))
-    return [line for f in files for line in open(f, encoding="utf-8").read().splitlines()]
+    # Split on LF only: tokens may hold vertical tabs or other characters that splitlines() breaks on.
+    lines = []
+    for f in files:
+        text = open(f, encoding="utf-8", newline="").read()
+        lines.extend(text.split("\n")[:-1] if text else [])
+    return lines
 
 
 def test_ranking_report_file(spark):
