@@ -307,6 +307,14 @@ def sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- further analyses -------------------------------------------------------------------
 
+def aqi_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.aqi_category_days(_readings(spark, data_dir))
+
+
+def county_annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.county_annual_trend(_readings(spark, data_dir))
+
+
 def county_weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.county_weekly_anomalies(_readings(spark, data_dir))
 

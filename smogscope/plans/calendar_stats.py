@@ -262,3 +262,65 @@ SELECT county, aqi, epoch_ms, ts, CAST(ts AS DATE) AS d,
        CAST((dayofyear(CAST(ts AS DATE) + CAST(6 - dayofweek(CAST(ts AS DATE)) AS INTEGER)) + 6) // 7 AS INTEGER) AS week
 FROM r
 """
+
+
+# Upper bounds of the standard AQI categories, from cleanest to worst.
+AQI_CATEGORIES = [
+    (50, "GOOD"),
+    (100, "MODERATE"),
+    (150, "UNHEALTHY_FOR_SENSITIVE_GROUPS"),
+    (200, "UNHEALTHY"),
+    (300, "VERY_UNHEALTHY"),
+]
+# Days above the last bound are HAZARDOUS.
+
+
+def aqi_category(aqi: str = "aqi"):
+    expr = F.when(F.col(aqi) <= AQI_CATEGORIES[0][0], F.lit(AQI_CATEGORIES[0][1]))
+    for bound, name in AQI_CATEGORIES[1:]:
+        expr = expr.when(F.col(aqi) <= bound, F.lit(name))
+    return expr.otherwise(F.lit("HAZARDOUS"))
+
+
+def aqi_category_days(readings: DataFrame) -> DataFrame:
+    """county, year, category, days: days per AQI category, by each day's highest reading.
+
+    A county-day counts once, in the category of its greatest AQI; days
+    without an AQI value do not count.
+    """
+    daily = with_day(with_aqi(readings)).groupBy("county", "d").agg(F.max("aqi").alias("max_aqi"))
+    return daily.groupBy("county", F.year("d").alias("year"), aqi_category("max_aqi").alias("category")).agg(
+        F.count(F.lit(1)).alias("days"))
+
+
+def county_annual_trend(readings: DataFrame) -> DataFrame:
+    """county, years, first_year, last_year, slope_per_year: least-squares trend of annual means.
+
+    The slope is NULL for a county observed in a single year.
+    """
+    day = with_day(with_aqi(readings)).select("county", "aqi", F.year("d").alias("year"))
+    annual = mean_by(day, ["county", "year"])
+    return annual.groupBy("county").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.regr_slope("mean_aqi", F.col("year").cast("double")).alias("slope_per_year"),
+    )
+
+
+AQI_CATEGORY_DAYS_SQL = f"""
+WITH daily AS (SELECT county, d, year, max(aqi) AS m FROM ({READINGS_CALENDAR}) GROUP BY county, d, year)
+SELECT county, year,
+       CASE WHEN m <= 50 THEN 'GOOD' WHEN m <= 100 THEN 'MODERATE'
+            WHEN m <= 150 THEN 'UNHEALTHY_FOR_SENSITIVE_GROUPS' WHEN m <= 200 THEN 'UNHEALTHY'
+            WHEN m <= 300 THEN 'VERY_UNHEALTHY' ELSE 'HAZARDOUS' END AS category,
+       count(*) AS days
+FROM daily GROUP BY ALL
+"""
+
+COUNTY_ANNUAL_TREND_SQL = f"""
+WITH a AS (SELECT county, year, avg(aqi) AS mean_aqi FROM ({READINGS_CALENDAR}) GROUP BY county, year)
+SELECT county, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+       regr_slope(mean_aqi, CAST(year AS DOUBLE)) AS slope_per_year
+FROM a GROUP BY county
+"""

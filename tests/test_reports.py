@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogscope import jobs
+from smogscope.plans import calendar_stats as cs
 from smogscope.functions.formatting import double_text
 from smogscope.plans import reports as rp
 from smogscope.plans import weekly_changes as wc
@@ -24,7 +25,7 @@ from .oracle import assert_same
     (jobs.yearly_changes_report, rp.YEARLY_CHANGES_REPORT_SQL),
     (jobs.weekly_means_roundtrip, "SELECT county, year, week, mean_aqi FROM (" + wc.WEEKLY_MEANS_SQL + ")"),
     (jobs.largest_weekly_change, wc.LARGEST_WEEKLY_CHANGE_SQL),
-    (jobs.weekday_extremes, "SELECT * FROM (" + __import__("smogscope.plans.calendar_stats", fromlist=["x"]).WEEKDAY_EXTREMES_SQL + ")"),
+    (jobs.weekday_extremes, "SELECT * FROM (" + cs.WEEKDAY_EXTREMES_SQL + ")"),
 ], ids=["extremes_report", "weekly_change_report", "yearly_changes_report", "weekly_means_roundtrip",
         "largest_weekly_change", "weekday_extremes"])
 def test_matches_oracle(spark, job, sql, folder):
