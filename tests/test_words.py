@@ -25,9 +25,10 @@ def test_separators(spark):
 
 
 def test_case_punctuation_and_code_points_are_kept(spark):
-    df = lines_df(spark, ["The the the. café café", "", "   ", "\U0001F600 \U0001F600"])
+    # Composed (U+00E9) and decomposed (e + U+0301) accents are different words.
+    df = lines_df(spark, ["The the the. caf\u00e9 cafe\u0301", "", "   ", "\U0001F600 \U0001F600"])
     got = {r.word: r["count"] for r in wd.word_count(df).collect()}
-    assert got == {"The": 1, "the": 1, "the.": 1, "café": 1, "café": 1, "\U0001F600": 2}
+    assert got == {"The": 1, "the": 1, "the.": 1, "caf\u00e9": 1, "cafe\u0301": 1, "\U0001F600": 2}
 
 
 def test_reference_text_counts(spark):
