@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,23 +53,19 @@ def export_records(raw: DataFrame) -> DataFrame:
 def merge_latest(*frames: DataFrame) -> DataFrame:
     """Merge current-record frames (CURRENT_SCHEMA) into one row per oid.
 
-    The rows are shuffled once by ``oid`` and sorted within each record; the
-    newest row is the first in (exported_at, other columns) descending
-    order, so even two different rows with one export time would resolve the
-    same way on every run.  Record ids are nearly unique, so map-side
-    pre-aggregation would save little: a window over the shuffled rows does
-    the merge in one sort.
+    The newest row is the greatest (exported_at, other columns) struct, so
+    even two different rows with one export time would resolve the same way
+    on every run.  Both aggregates combine map-side into buffers bounded by
+    a record's distinct versions (``collect_set`` drops copies as it goes),
+    so a record loaded many times over costs one partial row per task.
     """
     rows = reduce(DataFrame.unionByName, frames)
     newest_first = ["exported_at"] + [c for c in RECORD_COLUMNS[1:] if c != "exported_at"]
-    newest = Window.partitionBy("oid").orderBy(*[F.col(c).desc() for c in newest_first])
-    record = Window.partitionBy("oid")
-    ranked = rows.select(
-        *RECORD_COLUMNS,
-        F.row_number().over(newest).alias("position"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen").over(record)))).alias("seen"),
+    merged = rows.groupBy("oid").agg(
+        F.max(F.struct(*newest_first)).alias("r"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"),
     )
-    return ranked.where(F.col("position") == 1).select(*RECORD_COLUMNS, "seen")
+    return merged.select("oid", *[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS[1:]], "seen")
 
 
 def current_view(current: DataFrame) -> DataFrame:

@@ -130,12 +130,12 @@ def county_coverage(readings: DataFrame) -> DataFrame:
 
     Over every row (NULL AQI included): rows, null_aqi, repeats (rows minus
     distinct rows, NULL equal to NULL), days, weeks, first_d and last_d.
-    Nearly every row is distinct, so combining map-side would save little:
-    the rows are shuffled once by (county, day), which spreads a hot county
-    over its days, and both the distinct-row and the per-day counts run
-    inside those partitions.  Only day-level rows are shuffled again.
+    Distinct rows are found by grouping on the full row first: copies
+    collapse map-side, so even one reading repeated a million times costs
+    one partial row per task, and a hot county spreads over its many
+    distinct times.  The later steps work on day-level rows.
     """
-    day = with_day(readings).repartition("county", "d")
+    day = with_day(readings)
     distinct_rows = day.groupBy("county", "d", "aqi", "epoch_ms").agg(
         F.count(F.lit(1)).alias("copies"))
     per_day = distinct_rows.groupBy("county", "d").agg(

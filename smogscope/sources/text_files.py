@@ -20,10 +20,12 @@ def write_text_files(lines: DataFrame, path: str, file_col: str = "path", order_
                      text_col: str = "value") -> None:
     """Write ``text_col`` as text, one folder per ``file_col`` value, lines in ``order_col`` order.
 
-    Rows are shuffled by file, so each file's lines land in one part file,
-    sorted; earlier output at ``path`` is replaced.
+    Rows are range-partitioned on (file, line), so a very large file is
+    split over several tasks: its folder then holds several part files
+    whose names follow the line order.  Earlier output at ``path`` is
+    replaced.
     """
-    (lines.repartition(file_col).sortWithinPartitions(file_col, order_col)
+    (lines.repartitionByRange(file_col, order_col).sortWithinPartitions(file_col, order_col)
      .select(file_col, text_col).write.mode("overwrite").partitionBy(file_col).text(path))
 
 

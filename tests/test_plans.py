@@ -2,6 +2,7 @@
 and results that do not change with partitioning, row order or session time zone."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from smogscope.plans import calendar_stats as cs
 from smogscope.plans import county_rankings as cr
@@ -80,3 +81,33 @@ def test_invariant_to_partitioning_and_time_zone(spark, readings, analysis):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+
+
+def test_copies_collapse_before_the_shuffle(spark):
+    import datetime as dt
+
+    from smogscope.operators.merge import latest_records
+    from smogscope.sources.tables import EXPORT_SCHEMA
+
+    t1, t2 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    # One record loaded 100,000 times over, next to a few ordinary ones.
+    hot = spark.range(100_000).selectExpr(
+        "'hot' AS oid", "'G1' AS gisjoin", "7 AS aqi", "named_struct('$numberLong', '5') AS epoch_time",
+        "CAST(NULL AS STRING) AS defining_parameter", "CAST(NULL AS STRING) AS site_code", "'S' AS state",
+        "id").withColumn("exported_at", F.when(F.col("id") % 2 == 0, F.lit(t1)).otherwise(F.lit(t2))).drop("id")
+    cold = spark.createDataFrame([("c1", "G2", 1, ("9",), None, None, "S", t1)], EXPORT_SCHEMA)
+    merged = latest_records(hot.unionByName(cold).repartition(8))
+    text = plan(merged)
+    assert "partial_max" in text and "partial_collect_set" in text
+    got = sorted((r.oid, r.versions, r.exported_at) for r in merged.collect())
+    assert got == [("c1", 1, t1), ("hot", 2, t2)]
+
+
+def test_coverage_collapses_repeated_rows_map_side(spark):
+    rows = spark.range(50_000).selectExpr("'A' AS county", "5 AS aqi", "1577836800000 AS epoch_ms")
+    df = rows.unionByName(spark.createDataFrame([("A", None, 1577836800000)], "county string, aqi int, epoch_ms bigint"))
+    cov = cs.county_coverage(df.repartition(8))
+    text = plan(cov)
+    assert "Functions [1]: [partial_count(1)]" in text
+    row = cov.first()
+    assert (row.rows, row.null_aqi, row.repeats, row.days) == (50_001, 1, 49_999, 1)
