@@ -22,30 +22,35 @@ from pyspark.sql import functions as F
 
 from smogscope.functions.text import TOKEN_PATTERN, token_array
 
-_TOKEN = re.compile(TOKEN_PATTERN)
+def _task_summaries(text_col: str, counters: int, spill_at: int, pattern: str):
+    """The per-task function of :func:`heavy_hitter_estimates`.
 
+    It is a closure over plain values and standard modules only, so Spark
+    ships it to the executors by value and they need no copy of this
+    package.
+    """
 
-def _prune(counts: Counter, counters: int) -> tuple[Counter, int]:
-    """Misra-Gries step: subtract the (counters+1)-th largest count, drop what is not positive."""
-    if len(counts) <= counters:
-        return counts, 0
-    top = counts.most_common(counters + 1)
-    cut = top[-1][1]
-    return Counter({w: c - cut for w, c in top[:-1] if c > cut}), cut
-
+    def prune(counts: Counter) -> Counter:
+        # Misra-Gries step: subtract the (counters+1)-th largest count, drop what is not positive.
+        if len(counts) <= counters:
+            return counts
+        top = counts.most_common(counters + 1)
+        cut = top[-1][1]
+        return Counter({w: c - cut for w, c in top[:-1] if c > cut})
 
-def _task_summaries(text_col: str, counters: int, spill_at: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        token = re.compile(pattern)
         counts: Counter = Counter()
         for pdf in batches:
             for text in pdf[text_col]:
                 if text:
-                    counts.update(_TOKEN.findall(text))
+                    counts.update(token.findall(text))
             if len(counts) > spill_at:
-                counts, _ = _prune(counts, counters)
-        counts, _ = _prune(counts, counters)
+                counts = prune(counts)
+        counts = prune(counts)
         yield pd.DataFrame({"word": list(counts.keys()), "count": list(counts.values())},
                            columns=["word", "count"]).astype({"count": "int64"})
+
     return summarize
 
 
@@ -61,7 +66,8 @@ def heavy_hitter_estimates(lines: DataFrame, text_col: str, counters: int) -> Da
     it holds 20 x counters), then the summaries are summed per word.
     """
     summaries = lines.select(text_col).mapInPandas(
-        _task_summaries(text_col, counters, spill_at=20 * counters), "word string, count bigint")
+        _task_summaries(text_col, counters, spill_at=20 * counters, pattern=TOKEN_PATTERN),
+        "word string, count bigint")
     return summaries.groupBy("word").agg(F.sum("count").alias("count"))
 
 
