@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from smogscope.functions.text import TOKEN_PATTERN, token_array
 
+
 def _task_summaries(text_col: str, counters: int, spill_at: int, pattern: str):
     """The per-task function of :func:`heavy_hitter_estimates`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smogscope.functions.calendar import utc_date
 from smogscope.operators.merge import latest_records
-from smogscope.plans.ingest import _EXPORT, export_reason
+from smogscope.plans.ingest import EXPORT_WITH_EPOCH_SQL, export_reason
 
 
 def export_correction_log(raw: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ SELECT * FROM c WHERE previous_exported_at IS NOT NULL AND old_aqi IS DISTINCT F
 """
 
 POLLUTANT_MIX_BY_STATE_SQL = f"""
-WITH e AS ({_EXPORT}),
+WITH e AS ({EXPORT_WITH_EPOCH_SQL}),
 valid AS (SELECT * FROM e WHERE gisjoin IS NOT NULL AND aqi IS NOT NULL AND epoch_ms IS NOT NULL),
 cur AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY oid ORDER BY exported_at DESC) = 1),
 p AS (SELECT state, CAST(year(CAST(DATE '1970-01-01' + CAST(floor(epoch_ms / 86400000) AS INTEGER) AS DATE)) AS INTEGER) AS year,
