@@ -111,3 +111,20 @@ def test_coverage_collapses_repeated_rows_map_side(spark):
     assert "Functions [1]: [partial_count(1)]" in text
     row = cov.first()
     assert (row.rows, row.null_aqi, row.repeats, row.days) == (50_001, 1, 49_999, 1)
+
+
+@pytest.mark.parametrize("setting,value", [("spark.sql.ansi.enabled", "false"), ("spark.sql.adaptive.enabled", "false")])
+def test_results_do_not_depend_on_session_settings(spark, readings, setting, value):
+    from smogscope.plans import ingest as ig
+    from smogscope.sources.tables import read_reading_lines
+
+    lines = read_reading_lines(spark, f"{data_root()}/odd")
+    analyses = [lambda: wc.top_yearly_changes(readings), lambda: cs.county_coverage(readings),
+                lambda: ig.scan_readings_csv(lines), lambda: ig.reading_lines_rejects(lines)]
+    base = [rows(a()) for a in analyses]
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        assert [rows(a()) for a in analyses] == base
+    finally:
+        spark.conf.set(setting, before)
