@@ -32,3 +32,30 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, start: int = 1,
                  name: str = "rank") -> DataFrame:
     """:func:`top_k` followed by :func:`with_rank`."""
     return with_rank(top_k(df, order, k), order, start=start, name=name)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "line_no", start: int = 1) -> DataFrame:
+    """Number all rows in ``order`` from ``start`` without moving them into one partition.
+
+    The rows are range-partitioned and sorted (``orderBy``); a small job then
+    counts the rows of each sorted partition, and a row's number is the
+    count of rows in earlier partitions plus its index in its own partition
+    (the low 33 bits of ``monotonically_increasing_id``).  Only one count per
+    partition reaches the driver.  The sorted frame is persisted so that
+    the counts and the numbering see the same partitions.  ``order`` must be
+    a total order for the numbers to be repeatable.
+    """
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+        .persist()
+    )
+    counts = sorted((r["_part"], r["count"]) for r in tagged.groupBy("_part").count().collect())
+    offsets, running = [], start
+    for part, count in counts:
+        offsets += [F.lit(part), F.lit(running)]
+        running += count
+    offset = F.element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(start)
+    number = offset + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return tagged.withColumn(name, number.cast("int")).drop("_part", "_id")

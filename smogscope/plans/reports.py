@@ -8,10 +8,11 @@ double, with at least one digit after the point (15.0, -93.0).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogscope.functions.formatting import double_text, padded_magnitude, two_digit
+from smogscope.operators.ranking import number_rows
 from smogscope.plans import calendar_stats as cs
 from smogscope.plans import weekly_changes as wc
 
@@ -47,12 +48,10 @@ def extremes_report(readings: DataFrame) -> DataFrame:
 
 
 def county_value_lines(df: DataFrame, value_col: str, order: list) -> DataFrame:
-    """line_no, line = 'county<TAB>value' numbered in ``order`` (for small, per-county results)."""
-    w = Window.orderBy(*order)
-    return df.select(
-        F.row_number().over(w).cast("int").alias("line_no"),
-        F.concat(F.col("county"), F.lit("\t"), double_text(value_col)).alias("line"),
-    )
+    """line_no, line = 'county<TAB>value' numbered in ``order`` (a total order)."""
+    numbered = number_rows(df, order, name="line_no")
+    return numbered.select(
+        "line_no", F.concat(F.col("county"), F.lit("\t"), double_text(value_col)).alias("line"))
 
 
 def weekly_change_lines(largest: DataFrame) -> DataFrame:

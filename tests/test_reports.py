@@ -90,3 +90,16 @@ def test_text_files_round_trip(spark, folder):
 def test_report_sink_round_trip(spark):
     data_dir = f"{data_root()}/sf0.01"
     assert_same(jobs.sink_report(spark, data_dir), data_dir, rp.WEEKLY_CHANGE_REPORT_SQL)
+
+
+def test_number_rows_matches_a_global_row_number(spark):
+    from pyspark.sql import Window
+
+    from smogscope.operators.ranking import number_rows
+
+    df = spark.range(5000).selectExpr("id", "CAST((id * 7919) % 1000 AS INT) AS k").repartition(7)
+    order = [F.col("k").desc(), F.col("id").asc()]
+    got = sorted((r.id, r.line_no) for r in number_rows(df, order).collect())
+    want = sorted((r.id, r.n) for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("n")).collect())
+    assert got == want
+    assert number_rows(df.limit(0), order).count() == 0
