@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -32,18 +32,24 @@ def write_text_files(lines: DataFrame, path: str, file_col: str = "path", order_
 def read_lines(spark: SparkSession, paths: str | Sequence[str], text_col: str = "line") -> DataFrame:
     """path, line_no (from 1), <text_col>: every line of the given text files.
 
-    Each file is read whole by one task so that lines can be numbered; a
-    final newline does not make an extra empty line.  Carriage returns are
-    kept (the parsers decide what a trailing CR means).
+    Files are split into blocks like any other text input, so a large file
+    is read by many tasks.  A line's number is the number of lines in the
+    earlier blocks of its file (a running sum over per-block counts, ordered
+    by the block's byte offset) plus its index within its block.  Only LF
+    ends a line: a final newline does not make an extra empty line, and
+    carriage returns are kept (the parsers decide what a trailing CR means).
     """
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    lines = files.select(
-        F.input_file_name().alias("path"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", text_col),
-        F.length("value").alias("size"),
+    raw = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias(text_col),
     )
-    return lines.where(F.col("size") > 0).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), text_col)
+    blocks = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first_id"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    line_no = F.col("before") + F.col("_id") - F.col("first_id") + 1
+    return raw.join(blocks, ["path", "block"]).select("path", line_no.cast("bigint").alias("line_no"), text_col)
 
 
 def write_lines(lines: DataFrame, path: str, order_col: str = "line_no", text_col: str = "line") -> None:

@@ -103,3 +103,20 @@ def test_number_rows_matches_a_global_row_number(spark):
     want = sorted((r.id, r.n) for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("n")).collect())
     assert got == want
     assert number_rows(df.limit(0), order).count() == 0
+
+
+def test_read_lines_numbers_lines_across_many_blocks(spark, tmp_path):
+    texts = {"a.txt": "".join(f"line {i}\n" if i % 5 else "\n" for i in range(400)),
+             "b.txt": "short\r\nlast without newline"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        got = sorted((os.path.basename(r.path), r.line_no, r.line)
+                     for r in read_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = sorted((name, i + 1, line) for name, text in texts.items()
+                  for i, line in enumerate(text[:-1].split("\n") if text.endswith("\n") else text.split("\n")))
+    assert got == want
