@@ -155,12 +155,13 @@ def county_coverage(readings: DataFrame) -> DataFrame:
     )
 
 
-def approx_county_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_county_percentiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """county, n, p50, p90: approximate AQI quantiles per county.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per task, so the
-    shuffle carries summaries, not readings; the rank error is at most
-    n / accuracy.
+    ``percentile_approx`` keeps a mergeable quantile summary per county and
+    task, so the shuffle carries summaries, not readings.  The rank error is
+    at most n / accuracy: the default (0.1 % of n) is ten times inside a 1 %
+    tolerance while keeping each summary to a few thousand entries.
     """
     return with_aqi(readings).groupBy("county").agg(
         F.count("aqi").alias("n"),
