@@ -49,6 +49,8 @@ def _task_summaries(text_col: str, counters: int, spill_at: int, pattern: str):
             if len(counts) > spill_at:
                 counts = prune(counts)
         counts = prune(counts)
+        if not counts:
+            return
         yield pd.DataFrame({"word": list(counts.keys()), "count": list(counts.values())},
                            columns=["word", "count"]).astype({"count": "int64"})
 
