@@ -311,6 +311,10 @@ def aqi_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.aqi_category_days(_readings(spark, data_dir))
 
 
+def exceedance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.exceedance_streaks(_readings(spark, data_dir))
+
+
 def county_annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.county_annual_trend(_readings(spark, data_dir))
 

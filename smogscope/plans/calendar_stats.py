@@ -325,3 +325,45 @@ SELECT county, count(*) AS years, min(year) AS first_year, max(year) AS last_yea
        regr_slope(mean_aqi, CAST(year AS DOUBLE)) AS slope_per_year
 FROM a GROUP BY county
 """
+
+
+def exceedance_streaks(readings: DataFrame, threshold: int = 100) -> DataFrame:
+    """county, year, streaks, longest_days, longest_start, longest_end.
+
+    An exceedance day is a UTC date whose highest AQI reading is above
+    ``threshold`` (100 by default: unhealthy for sensitive groups or worse).
+    A streak is a run of consecutive exceedance days; it belongs to the year
+    it starts in.  Per county and year with a streak: how many streaks
+    started, and the longest one (the earliest of equal length).  Streaks
+    are found with the "date minus row number" rule over a county's
+    exceedance days, a window of at most one row per day.
+    """
+    daily = with_day(with_aqi(readings)).groupBy("county", "d").agg(F.max("aqi").alias("max_aqi"))
+    days = daily.where(F.col("max_aqi") > threshold).select("county", "d")
+    in_order = Window.partitionBy("county").orderBy("d")
+    islands = days.withColumn("island", F.date_sub("d", F.row_number().over(in_order)))
+    streaks = islands.groupBy("county", "island").agg(
+        F.min("d").alias("start"), F.max("d").alias("end"), F.count(F.lit(1)).alias("days"))
+    longest = F.max_by(F.struct("days", "start", "end"), F.struct("days", -F.unix_date("start")))
+    per_year = streaks.groupBy("county", F.year("start").alias("year")).agg(
+        F.count(F.lit(1)).alias("streaks"), longest.alias("best"))
+    return per_year.select(
+        "county", "year", "streaks",
+        F.col("best.days").alias("longest_days"),
+        F.col("best.start").alias("longest_start"),
+        F.col("best.end").alias("longest_end"),
+    )
+
+
+EXCEEDANCE_STREAKS_SQL = f"""
+WITH daily AS (SELECT county, d FROM ({READINGS_CALENDAR}) GROUP BY county, d HAVING max(aqi) > 100),
+islands AS (SELECT county, d, d - CAST(row_number() OVER (PARTITION BY county ORDER BY d) AS INTEGER) AS island
+            FROM daily),
+streaks AS (SELECT county, min(d) AS start, max(d) AS "end", count(*) AS days FROM islands GROUP BY county, island),
+ranked AS (SELECT *, CAST(year(start) AS INTEGER) AS year,
+                  count(*) OVER (PARTITION BY county, year(start)) AS streaks,
+                  row_number() OVER (PARTITION BY county, year(start) ORDER BY days DESC, start) AS pos
+           FROM streaks)
+SELECT county, year, streaks, days AS longest_days, start AS longest_start, "end" AS longest_end
+FROM ranked WHERE pos = 1
+"""
