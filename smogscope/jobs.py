@@ -253,8 +253,8 @@ def export_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all export batches into a fresh current-record table and return its latest version."""
     target = f"{work_dir(spark, 'export_latest_records')}/current"
-    ec.upsert_export(spark, target, read_export(spark, data_dir))
-    return ec.read_current(spark, target)
+    version = ec.upsert_export(spark, target, read_export(spark, data_dir))
+    return ec.read_current(spark, target, version)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

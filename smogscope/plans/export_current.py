@@ -27,6 +27,7 @@ def upsert_export(spark: SparkSession, path: str, batch: DataFrame) -> int:
     return version + 1
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The latest version of the table at ``path`` in its published columns."""
-    return current_view(current_table(spark, path).read())
+def read_current(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """Version ``version`` (by default the latest) of the table at ``path``, in its published columns."""
+    table = current_table(spark, path)
+    return current_view(table.read_version(version) if version else table.read())
