@@ -2,6 +2,7 @@
 
     python -m smogscope list
     python -m smogscope largest_weekly_change /data/aqi --show 20
+    python -m smogscope cleanest_counties /data/aqi --explain
     python -m smogscope word_count /data/aqi --out /data/results/word_count --format csv
 """
 
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--replace", action="store_true", help="replace an existing --out folder")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -46,7 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing data_dir; try 'list'")
     spark = build_session(master=args.master)
     result = found[args.job](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         mode = "overwrite" if args.replace else "errorifexists"
         result.write.mode(mode).format(args.format).option("header", "true").save(args.out)
     else:
