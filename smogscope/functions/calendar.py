@@ -57,14 +57,19 @@ def us_week(d: str | Column = "d") -> Column:
     return ((F.dayofyear(saturday) + F.lit(6)) / F.lit(7)).cast("int")
 
 
+def _name(names: list[str], number: Column) -> Column:
+    # element_at with a NULL index would return the last element, so NULL stays NULL explicitly.
+    return F.when(number.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), number))
+
+
 def weekday_name(dow: str | Column) -> Column:
-    """Upper-case weekday name for a dayofweek() number (1 = SUNDAY)."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), _col(dow))
+    """Upper-case weekday name for a dayofweek() number (1 = SUNDAY); NULL for NULL."""
+    return _name(WEEKDAY_NAMES, _col(dow))
 
 
 def month_name(month: str | Column) -> Column:
-    """Upper-case month name for a month number (1 = JANUARY)."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), _col(month))
+    """Upper-case month name for a month number (1 = JANUARY); NULL for NULL."""
+    return _name(MONTH_NAMES, _col(month))
 
 
 def with_calendar(readings: DataFrame, epoch_col: str = "epoch_ms") -> DataFrame:

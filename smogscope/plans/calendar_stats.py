@@ -54,6 +54,25 @@ def month_extremes(readings: DataFrame) -> DataFrame:
     return extremes(mean_by_month(readings).drop("n"), "month")
 
 
+def calendar_extremes(readings: DataFrame) -> DataFrame:
+    """kind, extreme, name, mean_aqi: weekday and month extremes from one scan of the readings.
+
+    One aggregation over the grouping sets (weekday) and (month) computes all
+    19 means, and a second one keyed by the set picks each set's lowest and
+    highest, with the tie rules of :func:`extremes`.  ``kind`` is 'weekday'
+    or 'month'; four rows in all (none without readings).
+    """
+    day = with_aqi(readings).select(
+        "aqi", F.dayofweek(utc_date("epoch_ms")).alias("dow"), F.month(utc_date("epoch_ms")).alias("m"))
+    means = day.groupingSets([["dow"], ["m"]], "dow", "m").agg(F.avg("aqi").alias("mean_aqi"))
+    named = means.select(
+        F.when(F.col("dow").isNotNull(), F.lit("weekday")).otherwise(F.lit("month")).alias("kind"),
+        F.coalesce(weekday_name("dow"), month_name("m")).alias("name"),
+        "mean_aqi",
+    )
+    return extremes(named, "name", by=["kind"]).select("kind", "extreme", "name", "mean_aqi")
+
+
 def weekday_extremes_by_year(readings: DataFrame) -> DataFrame:
     """year, extreme, weekday, mean_aqi: two rows per calendar year."""
     day = with_day(with_aqi(readings)).select(

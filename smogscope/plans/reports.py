@@ -43,8 +43,21 @@ def extremes_lines(weekday_extremes: DataFrame, month_extremes: DataFrame) -> Da
 
 
 def extremes_report(readings: DataFrame) -> DataFrame:
-    """The four labelled extremes lines: 'Lowest day: W<TAB>m', 'Highest Day: ...', 'Lowest: M...', 'Highest: ...'."""
-    return extremes_lines(cs.weekday_extremes(readings), cs.month_extremes(readings))
+    """The four labelled extremes lines: 'Lowest day: W<TAB>m', 'Highest Day: ...', 'Lowest: M...', 'Highest: ...'.
+
+    Weekday and month means come from one scan (:func:`calendar_stats.calendar_extremes`).
+    """
+    found = cs.calendar_extremes(readings)
+    is_day, is_low = F.col("kind") == "weekday", F.col("extreme") == "lowest"
+    label = F.when(is_day & is_low, F.lit(EXTREME_LABELS[("weekday", "lowest")])) \
+        .when(is_day, F.lit(EXTREME_LABELS[("weekday", "highest")])) \
+        .when(is_low, F.lit(EXTREME_LABELS[("month", "lowest")])) \
+        .otherwise(F.lit(EXTREME_LABELS[("month", "highest")]))
+    line_no = F.when(is_day, 1).otherwise(3) + F.when(is_low, 0).otherwise(1)
+    return found.select(
+        line_no.cast("int").alias("line_no"),
+        F.concat(label, F.col("name"), F.lit("\t"), double_text("mean_aqi")).alias("line"),
+    )
 
 
 def county_value_lines(df: DataFrame, value_col: str, order: list) -> DataFrame:

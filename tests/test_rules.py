@@ -132,3 +132,11 @@ def test_weekly_means_split_new_year_week(spark):
     df = readings(spark, {"A": "2020-12-31=10 2021-01-01=20 2020-01-02=30"})
     got = sorted((r.year, r.week, r.n, r.mean_aqi) for r in wc.weekly_means(df).collect())
     assert got == [(2020, 1, 2, 20.0), (2021, 1, 1, 20.0)]
+
+
+def test_names_of_null_numbers_are_null(spark):
+    from smogscope.functions.calendar import month_name, weekday_name
+
+    df = spark.createDataFrame([(None,), (1,)], "n int")
+    got = [(r.w, r.m) for r in df.select(weekday_name("n").alias("w"), month_name("n").alias("m")).collect()]
+    assert sorted(got, key=str) == sorted([(None, None), ("SUNDAY", "JANUARY")], key=str)
