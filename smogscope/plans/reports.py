@@ -36,12 +36,6 @@ def labelled_extremes(extremes: DataFrame, name_col: str, first_line: int) -> Da
         F.concat(label, F.col(name_col), F.lit("\t"), double_text("mean_aqi")).alias("line"))
 
 
-def extremes_lines(weekday_extremes: DataFrame, month_extremes: DataFrame) -> DataFrame:
-    """line_no, line: weekday lowest and highest, then month lowest and highest."""
-    return labelled_extremes(weekday_extremes, "weekday", 1).unionByName(
-        labelled_extremes(month_extremes, "month", 3))
-
-
 def extremes_report(readings: DataFrame) -> DataFrame:
     """The four labelled extremes lines: 'Lowest day: W<TAB>m', 'Highest Day: ...', 'Lowest: M...', 'Highest: ...'.
 
