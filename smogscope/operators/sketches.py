@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogscope.functions.text import TOKEN_PATTERN, token_array
+from smogscope.functions.text import TOKEN_PATTERN
 
 
 def _task_summaries(text_col: str, counters: int, spill_at: int, pattern: str):
@@ -42,24 +42,29 @@ def _task_summaries(text_col: str, counters: int, spill_at: int, pattern: str):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         token = re.compile(pattern)
         counts: Counter = Counter()
+        total = 0
         for pdf in batches:
             for text in pdf[text_col]:
                 if text:
-                    counts.update(token.findall(text))
+                    found = token.findall(text)
+                    total += len(found)
+                    counts.update(found)
             if len(counts) > spill_at:
                 counts = prune(counts)
         counts = prune(counts)
-        if not counts:
-            return
-        yield pd.DataFrame({"word": list(counts.keys()), "count": list(counts.values())},
+        # The task's token total travels as the row with no word.
+        words = list(counts.keys()) + [None]
+        yield pd.DataFrame({"word": words, "count": list(counts.values()) + [total]},
                            columns=["word", "count"]).astype({"count": "int64"})
 
     return summarize
 
 
-def token_total(lines: DataFrame, text_col: str) -> DataFrame:
-    """One row: ``tokens``, the number of token occurrences in ``text_col``."""
-    return lines.select(F.sum(F.size(token_array(text_col))).alias("tokens"))
+def _merged_summaries(lines: DataFrame, text_col: str, counters: int) -> DataFrame:
+    summaries = lines.select(text_col).mapInPandas(
+        _task_summaries(text_col, counters, spill_at=20 * counters, pattern=TOKEN_PATTERN),
+        "word string, count bigint")
+    return summaries.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def heavy_hitter_estimates(lines: DataFrame, text_col: str, counters: int) -> DataFrame:
@@ -68,21 +73,20 @@ def heavy_hitter_estimates(lines: DataFrame, text_col: str, counters: int) -> Da
     Each task keeps at most ``counters`` words (it prunes while reading once
     it holds 20 x counters), then the summaries are summed per word.
     """
-    summaries = lines.select(text_col).mapInPandas(
-        _task_summaries(text_col, counters, spill_at=20 * counters, pattern=TOKEN_PATTERN),
-        "word string, count bigint")
-    return summaries.groupBy("word").agg(F.sum("count").alias("count"))
+    return _merged_summaries(lines, text_col, counters).where(F.col("word").isNotNull())
 
 
-def heavy_hitters(lines: DataFrame, text_col: str, support: float, total: int) -> DataFrame:
-    """word, count: every token with count >= support*total and none below support*total/2.
+def heavy_hitters(lines: DataFrame, text_col: str, support: float) -> DataFrame:
+    """word, count: every token with count >= support*T and none below support*T/2.
 
-    ``total`` is the number of token occurrences (see :func:`token_total`).
-    With counters = ceil(2 / support) the estimates are within
-    support*total/2 of the exact counts, which makes the report threshold of
-    support*total/2 on the estimate sufficient for both guarantees.
+    T is the number of token occurrences.  With counters = ceil(2 / support)
+    the estimates are within support*T/2 of the exact counts, which makes the
+    report threshold of support*T/2 on the estimate sufficient for both
+    guarantees.  The text is scanned once: the tasks report their token
+    totals along with their summaries, and the merged summaries (at most
+    counters rows per task) are kept while T is read from them.
     """
-    counters = math.ceil(2 / support)
-    threshold = support * total / 2
-    estimates = heavy_hitter_estimates(lines, text_col, counters)
-    return estimates.where(F.col("count") >= F.lit(threshold))
+    merged = _merged_summaries(lines, text_col, math.ceil(2 / support)).persist()
+    total = merged.where(F.col("word").isNull()).first()
+    threshold = support * (total["count"] if total and total["count"] else 0) / 2
+    return merged.where(F.col("word").isNotNull() & (F.col("count") >= F.lit(threshold)))

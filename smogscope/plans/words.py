@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smogscope.functions.text import TOKEN_PATTERN, token_array
 from smogscope.operators.ranking import ranked_top_k
-from smogscope.operators.sketches import heavy_hitters, token_total
+from smogscope.operators.sketches import heavy_hitters
 
 
 def tokenize(lines: DataFrame, text_col: str = "value") -> DataFrame:
@@ -59,10 +59,9 @@ def approx_top_words(lines: DataFrame, support: float = 0.001, text_col: str = "
 
     Every token whose count is at least support x (all tokens) is reported,
     none below half of that, and each estimate is within half of it.  The
-    token total is one scalar aggregate computed first.
+    text is scanned once; the token total comes back with the summaries.
     """
-    total = token_total(lines, text_col).first()["tokens"] or 0
-    return heavy_hitters(lines, text_col, support, total)
+    return heavy_hitters(lines, text_col, support)
 
 
 # --- oracle statements (DuckDB) ------------------------------------------------
