@@ -15,6 +15,13 @@ from .conftest import data_root
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 
+def scans(text):
+    """Number of Parquet scan nodes in a formatted plan."""
+    import re
+
+    return len(re.findall(r"^\(\d+\) Scan parquet", text, re.M))
+
+
 def plan(df):
     mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     return df._jdf.queryExecution().explainString(mode)
@@ -128,3 +135,17 @@ def test_results_do_not_depend_on_session_settings(spark, readings, setting, val
         assert [rows(a()) for a in analyses] == base
     finally:
         spark.conf.set(setting, before)
+
+
+def test_extremes_report_scans_the_readings_once(readings):
+    from smogscope.plans import reports as rp
+
+    text = plan(rp.extremes_report(readings))
+    assert scans(text) == 1 and "Expand" in text
+
+
+def test_heavy_hitters_scan_the_text_once(spark):
+    lines = read_note_lines(spark, f"{data_root()}/sf0.01")
+    result = wd.approx_top_words(lines)
+    text = plan(result)
+    assert scans(text) <= 1
