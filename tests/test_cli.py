@@ -18,3 +18,9 @@ def test_run_to_folder(spark, tmp_path):
     assert main(["cleanest_counties", f"{data_root()}/sf0.001", "--out", out, "--format", "csv"]) == 0
     text = "".join(open(p).read() for p in glob.glob(os.path.join(out, "part-*")))
     assert text.startswith("county,mean_aqi")
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    assert main(["mean_by_weekday", f"{data_root()}/sf0.001", "--explain"]) == 0
+    printed = capsys.readouterr().out
+    assert "ReadSchema: struct<aqi:int,epoch_ms:bigint>" in printed
