@@ -22,6 +22,11 @@ Layout:
   aggregation jobs, with checkpoints and idempotent sinks.
 * ``jobs``       - entry points taking ``(spark, data_dir)`` that read the
   tables under ``data_dir`` and return the result DataFrame.
+* ``session``    - session builder and per-run scratch folders under the
+  shared ``spark.checkpoint.dir``.
+
+``python -m smogscope list`` shows the jobs; ``python -m smogscope <job>
+<data_dir>`` runs one (``--out`` saves the result, ``--explain`` prints its plan).
 """
 
 __version__ = "0.1.0"
