@@ -34,7 +34,8 @@ def readings(spark):
 
 ANALYSES = [cs.weekday_extremes, cs.month_extremes, cs.county_coverage, cs.county_rank_by_year,
             cs.annual_county_means, wc.largest_weekly_change, wc.top_yearly_changes,
-            wc.top_weekly_changes, wc.year_over_year, cr.cleanest_counties, cr.worst_counties]
+            wc.top_weekly_changes, wc.year_over_year, cr.cleanest_counties, cr.worst_counties,
+            cs.exceedance_streaks, cs.aqi_category_days, cs.calendar_extremes, wc.county_weekly_anomalies]
 
 
 @pytest.mark.parametrize("analysis", ANALYSES, ids=[a.__name__ for a in ANALYSES])
