@@ -43,9 +43,9 @@ def _windows(w: Column) -> Column:
 def _repeat_words(windows: Column) -> Column:
     """How many words lie in a window that occurs at least twice."""
     def covered(at: Column) -> Column:
-        # Windows in order of their first word: each adds the words before the next one begins.
-        gaps = F.zip_with(F.slice(at, 2, F.size(at)), at, lambda b, a: F.least(b - a, F.lit(WINDOW)))
-        return F.aggregate(gaps, F.lit(WINDOW), lambda total, gap: total + F.coalesce(gap, F.lit(0)))
+        # Windows in order of their first word: each adds its words before the next one begins, the last all.
+        own = F.zip_with(at, F.slice(at, 2, F.size(at)), lambda a, b: F.coalesce(F.least(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
+        return F.aggregate(own, F.lit(0), lambda total, words: total + words)
 
     def positions(pairs: Column) -> Column:
         same = lambda i, j: F.coalesce(F.get(pairs, i)["h"] == F.get(pairs, j)["h"], F.lit(False))

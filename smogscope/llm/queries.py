@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from smogscope.llm.common import read, remainder
 from smogscope.llm.decontamination import find_benchmark
+from smogscope.llm.html_text import learn_layout, main_text
 from smogscope.llm.importance_resampling import resample
 from smogscope.llm.language_id import language_of, learn_languages
 from smogscope.llm.line_quality import judge
@@ -82,3 +83,10 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard, of 16, and the slot of every document in a reproducible shuffle."""
     return shard(read(spark, data_dir, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, data_dir, "pages")
+    text = main_text(learn_layout(pages))(F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
