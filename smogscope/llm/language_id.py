@@ -69,4 +69,4 @@ def language_of(spark: SparkSession, trees: dict[str, ContextTree]) -> Callable[
                 [pa.array(names[np.concatenate(found)], pa.string()), pa.array(np.concatenate(sure))],
                 names=["lang", "score"])
 
-    return identify
+    return identify.asNondeterministic()  # else a filter on its result would run it once more
