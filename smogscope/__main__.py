@@ -17,12 +17,12 @@ from smogscope.session import build_session
 
 
 def available_jobs() -> dict:
-    """Every public function of :mod:`smogscope.jobs` taking (spark, data_dir)."""
+    """Every public function of :mod:`smogscope.jobs` taking (spark, data_dir), some also ``out``."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
             found[name] = fn
     return found
 
@@ -30,11 +30,12 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="smogscope", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
+    parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files, or readings CSV (a path ending in .csv)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--out", help="save the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--replace", action="store_true", help="replace an existing --out folder")
+    parser.add_argument("--report", help="folder for the files that the job itself writes, such as a report")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
     args = parser.parse_args(argv)
@@ -47,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in found or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; try 'list'")
     spark = build_session(master=args.master)
-    result = found[args.job](spark, args.data_dir)
+    takes_out = "out" in inspect.signature(found[args.job]).parameters
+    if args.report and not takes_out:
+        parser.error(f"{args.job} writes no files of its own")
+    result = found[args.job](spark, args.data_dir, **({"out": args.report} if args.report else {}))
     if args.explain:
         result.explain("formatted")
     elif args.out:

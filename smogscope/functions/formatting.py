@@ -20,7 +20,8 @@ def double_text(x: str | Column) -> Column:
     """
     x = _col(x)
     plain = x.cast("string")
-    expanded = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", "")
+    exact = F.when(F.abs(x) < 1, x.cast("decimal(38,37)").cast("string")).otherwise(x.cast("decimal(38,18)").cast("string"))
+    expanded = F.regexp_replace(exact, r"0+$", "")
     expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
     return F.when(plain.contains("E"), expanded).otherwise(plain)
 

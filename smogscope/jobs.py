@@ -2,13 +2,15 @@
 stored under ``data_dir`` and returns the result DataFrame of one analysis.
 
 Jobs whose result is also a file (reports, CSV exports, round trips) write
-it into a fresh folder under the session's ``spark.checkpoint.dir`` and
-return the DataFrame of what was written.
+it into the folder ``out``, replacing their earlier output there, and return the
+DataFrame of what was written.  By default ``out`` is a fresh folder under the
+session's ``spark.checkpoint.dir``.  Analyses of readings also take readings CSV:
+a path that ends in ``.csv`` in place of the data folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from smogscope.plans import reports as rp
 from smogscope.plans import weekly_changes as wc
 from smogscope.plans import words as wd
 from smogscope.session import work_dir
+from smogscope.sources.export_json import read_export_json
 from smogscope.sources.readings_csv import read_readings_csv, write_readings_csv
 from smogscope.sources.text_files import (
     read_lines, read_text, write_lines, write_sorted_lines, write_text_files,
@@ -33,7 +36,8 @@ from smogscope.sources.weekly_csv import read_weekly_csv, write_weekly_csv
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_readings(spark, data_dir)
+    """The readings table of a data folder, or readings CSV if the path ends in ``.csv``."""
+    return read_readings_csv(spark, data_dir) if data_dir.endswith(".csv") else read_readings(spark, data_dir)
 
 
 def _with_report(spark: SparkSession, name: str, result: DataFrame,
@@ -67,16 +71,16 @@ def mean_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.mean_by_county(_readings(spark, data_dir))
 
 
-def weekday_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_extremes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Weekday extremes; also written as the 'Lowest day' / 'Highest Day' report file."""
     return _with_report(spark, "weekday_extremes", cs.weekday_extremes(_readings(spark, data_dir)),
-                        lambda r: rp.labelled_extremes(r, "weekday", first_line=1))
+                        lambda r: rp.labelled_extremes(r, "weekday", first_line=1), out)
 
 
-def month_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_extremes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Month extremes; also written as the 'Lowest' / 'Highest' report file."""
     return _with_report(spark, "month_extremes", cs.month_extremes(_readings(spark, data_dir)),
-                        lambda r: rp.labelled_extremes(r, "month", first_line=1))
+                        lambda r: rp.labelled_extremes(r, "month", first_line=1), out)
 
 
 def weekday_extremes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,18 +121,18 @@ def approx_county_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- rankings and selections -------------------------------------------------
 
-def cleanest_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanest_counties(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ten cleanest counties of 2020; also written as 'county<TAB>mean' report lines."""
     order = [F.col("mean_aqi").asc(), F.col("county").asc()]
     return _with_report(spark, "cleanest_counties", cr.cleanest_counties(_readings(spark, data_dir)),
-                        lambda r: rp.county_value_lines(r, "mean_aqi", order))
+                        lambda r: rp.county_value_lines(r, "mean_aqi", order), out)
 
 
-def worst_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_counties(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ten worst counties of 2020; also written as 'county<TAB>mean' report lines."""
     order = [F.col("mean_aqi").desc(), F.col("county").desc()]
     return _with_report(spark, "worst_counties", cr.worst_counties(_readings(spark, data_dir)),
-                        lambda r: rp.county_value_lines(r, "mean_aqi", order))
+                        lambda r: rp.county_value_lines(r, "mean_aqi", order), out)
 
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +153,9 @@ def weekly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.weekly_means(_readings(spark, data_dir))
 
 
-def weekly_means_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_means_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Weekly means written as 'county,WW,year,mean' files and read back with a declared schema."""
-    path = f"{work_dir(spark, 'weekly_means_roundtrip')}/weekly"
+    path = f"{out or work_dir(spark, 'weekly_means_roundtrip')}/weekly"
     write_weekly_csv(wc.weekly_means(_readings(spark, data_dir)), path)
     return read_weekly_csv(spark, path)
 
@@ -164,14 +168,14 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.year_over_year(_readings(spark, data_dir))
 
 
-def largest_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_weekly_change(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Largest weekly change per county, in two steps joined by a stored table.
 
     The weekly means are written as comma-separated files and read back,
     which also cuts the lineage; the change report is then written as
     'county<TAB>change' lines in county order.
     """
-    out = work_dir(spark, "largest_weekly_change")
+    out = out or work_dir(spark, "largest_weekly_change")
     write_weekly_csv(wc.weekly_means(_readings(spark, data_dir)), f"{out}/weekly")
     result = wc.largest_change_of_weekly(read_weekly_csv(spark, f"{out}/weekly"))
     return _with_report(spark, "largest_weekly_change", result, rp.weekly_change_lines, out=out)
@@ -221,22 +225,36 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ingest ----------------------------------------------------------------------
 
-def scan_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_readings_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed readings of every good CSV line; bad non-empty lines go to a quarantine folder."""
     lines = read_reading_lines(spark, data_dir)
     ig.reading_lines_rejects(lines).write.mode("overwrite").parquet(
-        f"{work_dir(spark, 'scan_readings_csv')}/quarantine")
+        f"{out or work_dir(spark, 'scan_readings_csv')}/quarantine")
     return ig.scan_readings_csv(lines)
 
 
+def reading_lines_suspect_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.reading_lines_suspect_times(read_reading_lines(spark, data_dir))
+
+
 def reading_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.reading_lines_rejects(read_reading_lines(spark, data_dir))
 
 
-def ingest_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_json_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Flatten the export records into readings CSV (and a quarantine); return the CSV read back."""
-    raw = read_export(spark, data_dir)
-    out = work_dir(spark, "ingest_json_export")
+    return _ingest(spark, read_export(spark, data_dir), out or work_dir(spark, "ingest_json_export"))
+
+
+def ingest(spark: SparkSession, json_paths: str | Sequence[str], out: str, record_per_line: bool = False) -> DataFrame:
+    """Turn export files into ``<out>/readings`` (headerless CSV) and ``<out>/quarantine``; return the readings.
+
+    ``record_per_line`` reads arrays with one record per line in parallel.
+    """
+    return _ingest(spark, read_export_json(spark, json_paths, record_per_line), out)
+
+
+def _ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     ig.export_quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     write_readings_csv(ig.ingest_export(raw), f"{out}/readings")
     return read_readings_csv(spark, f"{out}/readings")
@@ -257,26 +275,28 @@ def export_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ec.read_current(spark, target, version)
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Token counts; also written as 'word<TAB>count' lines in word byte order (ordered part files)."""
     counts = wd.word_count(read_note_lines(spark, data_dir))
     lines = counts.select("word", F.concat_ws("\t", "word", F.col("count").cast("string")).alias("line"))
-    write_sorted_lines(lines, f"{work_dir(spark, 'word_count')}/report", order_col="word")
-    return counts
+    path = f"{out or work_dir(spark, 'word_count')}/report"
+    write_sorted_lines(lines, path, order_col="word")
+    word, count = F.substring_index("value", "\t", 1), F.substring_index("value", "\t", -1)
+    return spark.read.text(path).select(word.alias("word"), count.cast("bigint").alias("count"))
 
 
 # --- reports -----------------------------------------------------------------------
 
-def extremes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_report(spark, "extremes_report", rp.extremes_report(_readings(spark, data_dir)), lambda lines: lines)
+def extremes_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return _with_report(spark, "extremes_report", rp.extremes_report(_readings(spark, data_dir)), lambda lines: lines, out)
 
 
-def weekly_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_report(spark, "weekly_change_report", rp.weekly_change_report(_readings(spark, data_dir)), lambda lines: lines)
+def weekly_change_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return _with_report(spark, "weekly_change_report", rp.weekly_change_report(_readings(spark, data_dir)), lambda lines: lines, out)
 
 
-def yearly_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_report(spark, "yearly_changes_report", rp.yearly_changes_report(_readings(spark, data_dir)), lambda lines: lines)
+def yearly_changes_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return _with_report(spark, "yearly_changes_report", rp.yearly_changes_report(_readings(spark, data_dir)), lambda lines: lines, out)
 
 
 # --- profiles and forecasts ----------------------------------------------------------
@@ -291,16 +311,16 @@ def weekly_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- text files and report sinks -----------------------------------------------------
 
-def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Station-log lines written out as text files (one per log) and scanned back, one row per line."""
-    out = f"{work_dir(spark, 'scan_text')}/notes"
+    out = f"{out or work_dir(spark, 'scan_text')}/notes"
     write_text_files(read_note_lines(spark, data_dir), out)
     return read_text(spark, out).select("value")
 
 
-def sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The weekly change report written to its single file and read back with line numbers."""
-    out = f"{work_dir(spark, 'sink_report')}/report"
+    out = f"{out or work_dir(spark, 'sink_report')}/report"
     write_lines(rp.weekly_change_report(_readings(spark, data_dir)), out)
     return read_lines(spark, out).select(F.col("line_no").cast("int").alias("line_no"), "line")
 

@@ -1,92 +1,35 @@
-"""Mergeable frequency sketches.
-
-Heavy hitters use Misra-Gries summaries (Misra & Gries, 1982; merged as in
-Agarwal et al., "Mergeable Summaries", 2012).  Every task condenses its rows
-into at most ``counters`` (word, count) pairs, and only those pairs are
-shuffled and summed, so the shuffle is bounded by counters x tasks no matter
-how many distinct words there are or how skewed they are.  A summed estimate
-is never above the true count and never below it by more than
-total / (counters + 1).
-"""
+"""Mergeable frequency sketches, built with Spark's own aggregate functions."""
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogscope.functions.text import TOKEN_PATTERN
-
-
-def _task_summaries(text_col: str, counters: int, spill_at: int, pattern: str):
-    """The per-task function of :func:`heavy_hitter_estimates`.
-
-    It is a closure over plain values and standard modules only, so Spark
-    ships it to the executors by value and they need no copy of this
-    package.
-    """
-
-    def prune(counts: Counter) -> Counter:
-        # Misra-Gries step: subtract the (counters+1)-th largest count, drop what is not positive.
-        if len(counts) <= counters:
-            return counts
-        top = counts.most_common(counters + 1)
-        cut = top[-1][1]
-        return Counter({w: c - cut for w, c in top[:-1] if c > cut})
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token = re.compile(pattern)
-        counts: Counter = Counter()
-        total = 0
-        for pdf in batches:
-            for text in pdf[text_col]:
-                if text:
-                    found = token.findall(text)
-                    total += len(found)
-                    counts.update(found)
-            if len(counts) > spill_at:
-                counts = prune(counts)
-        counts = prune(counts)
-        # The task's token total travels as the row with no word.
-        words = list(counts.keys()) + [None]
-        yield pd.DataFrame({"word": words, "count": list(counts.values()) + [total]},
-                           columns=["word", "count"]).astype({"count": "int64"})
+from smogscope.functions.text import token_array
 
-    return summarize
-
-
-def _merged_summaries(lines: DataFrame, text_col: str, counters: int) -> DataFrame:
-    summaries = lines.select(text_col).mapInPandas(
-        _task_summaries(text_col, counters, spill_at=20 * counters, pattern=TOKEN_PATTERN),
-        "word string, count bigint")
-    return summaries.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def heavy_hitter_estimates(lines: DataFrame, text_col: str, counters: int) -> DataFrame:
-    """word, count: merged Misra-Gries estimates of token counts in ``text_col``.
-
-    Each task keeps at most ``counters`` words (it prunes while reading once
-    it holds 20 x counters), then the summaries are summed per word.
-    """
-    return _merged_summaries(lines, text_col, counters).where(F.col("word").isNotNull())
+BUCKETS = 64
 
 
 def heavy_hitters(lines: DataFrame, text_col: str, support: float) -> DataFrame:
     """word, count: every token with count >= support*T and none below support*T/2.
 
-    T is the number of token occurrences.  With counters = ceil(2 / support)
-    the estimates are within support*T/2 of the exact counts, which makes the
-    report threshold of support*T/2 on the estimate sufficient for both
-    guarantees.  The text is scanned once: the tasks report their token
-    totals along with their summaries, and the merged summaries (at most
-    counters rows per task) are kept while T is read from them.
+    T is the number of token occurrences.  Lines are spread over buckets by hash; each
+    bucket keeps one sketch of ``10 / support`` items, and the sketches are combined.  Their
+    estimates err by far less than support*T/4, so the report threshold of
+    three quarters of support*T meets both guarantees.
     """
-    merged = _merged_summaries(lines, text_col, math.ceil(2 / support)).persist()
-    total = merged.where(F.col("word").isNull()).first()
-    threshold = support * (total["count"] if total and total["count"] else 0) / 2
-    return merged.where(F.col("word").isNotNull() & (F.col("count") >= F.lit(threshold)))
+    tracked = min(math.ceil(10 / support), 1_000_000)
+    tokens = lines.select(
+        F.pmod(F.xxhash64(text_col), F.lit(BUCKETS)).alias("bucket"), F.explode(token_array(text_col)).alias("word"))
+    merged = (
+        tokens.groupBy("bucket").agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total"))
+        .where("total > 0")
+    )
+    top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / support)})")
+    return (
+        merged.select("total", F.explode(top).alias("top")).where(F.col("top.count") >= F.col("total") * F.lit(0.75 * support))
+        .select(F.col("top.item").alias("word"), F.col("top.count").alias("count"))
+    )

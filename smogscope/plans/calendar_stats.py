@@ -168,7 +168,7 @@ def county_coverage(readings: DataFrame) -> DataFrame:
         F.sum("null_aqi").alias("null_aqi"),
         (F.sum("rows") - F.sum("distinct_rows")).alias("repeats"),
         F.count(F.lit(1)).alias("days"),
-        F.countDistinct("week").alias("weeks"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, week)"))).cast("bigint").alias("weeks"),
         F.min("d").alias("first_d"),
         F.max("d").alias("last_d"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smogscope.functions.calendar import utc_date
 from smogscope.operators.merge import latest_records
-from smogscope.plans.ingest import EXPORT_WITH_EPOCH_SQL, export_reason
+from smogscope.plans.ingest import EXPORT_WITH_EPOCH_SQL
 
 
 def export_correction_log(raw: DataFrame) -> DataFrame:
@@ -34,12 +34,12 @@ def export_correction_log(raw: DataFrame) -> DataFrame:
 
 
 def pollutant_mix_by_state(raw: DataFrame) -> DataFrame:
-    """state, year, defining_parameter, n, share over the current version of every valid record.
+    """state, year, defining_parameter, n, share over the records whose current version is valid.
 
     year is the UTC calendar year of the reading; a missing pollutant is
     reported as 'UNKNOWN'.  share is n over the state's records that year.
     """
-    current = latest_records(raw.where(export_reason().isNull()))
+    current = latest_records(raw).where("county is not null and aqi is not null and epoch_ms is not null")
     per = current.select(
         "state", F.year(utc_date("epoch_ms")).alias("year"),
         F.coalesce("defining_parameter", F.lit("UNKNOWN")).alias("defining_parameter"),
@@ -60,8 +60,8 @@ SELECT * FROM c WHERE previous_exported_at IS NOT NULL AND old_aqi IS DISTINCT F
 
 POLLUTANT_MIX_BY_STATE_SQL = f"""
 WITH e AS ({EXPORT_WITH_EPOCH_SQL}),
-valid AS (SELECT * FROM e WHERE gisjoin IS NOT NULL AND aqi IS NOT NULL AND epoch_ms IS NOT NULL),
-cur AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY oid ORDER BY exported_at DESC) = 1),
+latest AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY oid ORDER BY exported_at DESC) = 1),
+cur AS (SELECT * FROM latest WHERE gisjoin IS NOT NULL AND aqi IS NOT NULL AND epoch_ms IS NOT NULL),
 p AS (SELECT state, CAST(year(CAST(DATE '1970-01-01' + CAST(floor(epoch_ms / 86400000) AS INTEGER) AS DATE)) AS INTEGER) AS year,
              coalesce(defining_parameter, 'UNKNOWN') AS defining_parameter, count(*) AS n
       FROM cur GROUP BY ALL)

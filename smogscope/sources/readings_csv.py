@@ -30,4 +30,5 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
         .csv(path)
+        .withColumn("county", F.coalesce("county", F.lit("")))  # the reader takes an empty field for NULL
     )

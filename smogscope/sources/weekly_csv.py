@@ -37,5 +37,5 @@ def read_weekly_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", "false").option("quote", "").option("escape", "")
         .option("mode", "FAILFAST")
         .csv(path)
-        .select("county", "year", "week", "mean_aqi")
+        .select(F.coalesce("county", F.lit("")).alias("county"), "year", "week", "mean_aqi")
     )

@@ -81,18 +81,12 @@ def test_heavy_hitters_guarantees(spark, folder):
         assert abs(c - exact[w]) <= s * total / 2
 
 
-def test_heavy_hitters_with_few_counters_stay_within_bound(spark):
-    # Many distinct words force the per-task summaries to prune.
-    values = [" ".join(f"w{(i * 7 + j) % 500}" for j in range(30)) + " hot hot hot" for i in range(400)]
+def test_heavy_hitters_among_many_words(spark):
+    # More distinct words than the sketches track.
+    values = [" ".join(f"w{i}x{j}" for j in range(30)) + " hot hot hot" for i in range(2000)]
     lines = lines_df(spark, values).repartition(4)
-    from smogscope.operators.sketches import heavy_hitter_estimates
-    est = {r.word: r["count"] for r in heavy_hitter_estimates(lines, "value", counters=20).collect()}
-    exact = {r.word: r["count"] for r in wd.word_count(lines).collect()}
-    total = sum(exact.values())
-    assert est["hot"] <= exact["hot"]
-    assert exact["hot"] - est["hot"] <= total / 21
-    for w, c in est.items():
-        assert c <= exact[w] and exact[w] - c <= math.ceil(total / 21)
+    found = {r.word: r["count"] for r in wd.approx_top_words(lines, support=0.01).collect()}
+    assert list(found) == ["hot"] and abs(found["hot"] - 6000) <= 0.005 * 66_000
 
 
 def test_top_words_ties_by_word(spark):
@@ -100,29 +94,3 @@ def test_top_words_ties_by_word(spark):
     got = [(r["rank"], r.word, r["count"]) for r in wd.top_words(df, k=3).collect()]
     assert sorted(got) == [(1, "a", 2), (2, "b", 2), (3, "c", 2)]
     assert dict(wd.top_words(df, k=3).select(F.col("rank").cast("string"), "word").collect()) == {"1": "a", "2": "b", "3": "c"}
-
-
-def test_heavy_hitters_run_where_executors_lack_the_package(tmp_path):
-    # Only the driver can import the package here (through sys.path); the
-    # per-task sketch function must travel to the Python workers by value.
-    import os
-    import subprocess
-    import sys
-
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    script = (
-        "import sys; sys.path.insert(0, %r)\n"
-        "from pyspark.sql import SparkSession\n"
-        "from smogscope.plans.words import approx_top_words\n"
-        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
-        "lines = spark.createDataFrame([('p', i, 'hot cold w%%d' %% i) for i in range(3000)],\n"
-        "                              'path string, line_no bigint, value string').repartition(3)\n"
-        "got = {r.word: r['count'] for r in approx_top_words(lines).collect()}\n"
-        "assert got['hot'] == 3000 and got['cold'] == 3000 and 'w1' not in got, got\n"
-        "print('OK')\n"
-        "spark.stop()\n" % repo
-    )
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    out = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), env=env,
-                         capture_output=True, text=True, timeout=300)
-    assert out.returncode == 0 and "OK" in out.stdout, out.stderr[-3000:]
