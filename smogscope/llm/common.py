@@ -61,6 +61,13 @@ def remainder(doc_id: Column, modulus: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % F.lit(modulus)
 
 
+def draw(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all if it has fewer), chosen by a hash of column ``key``."""
+    count = df.count()
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(3)), F.lit(1 << 40))
+    return df.where(place * F.lit(count / (1 << 40)) < F.lit(rows))
+
+
 def texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The UTF-8 bytes of a string column; null counts as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]

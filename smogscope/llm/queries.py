@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogscope.llm.common import read, remainder
+from smogscope.llm.common import draw, read, remainder
 from smogscope.llm.decontamination import find_benchmark
 from smogscope.llm.html_text import learn_layout, main_text
 from smogscope.llm.importance_resampling import resample
@@ -24,12 +24,14 @@ from smogscope.llm.simhash import near_duplicates
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn by importance resampling towards those labelled good and not toxic.
 
-    As large a share is drawn as that of target documents among the labelled ones.
+    As large a share is drawn as that of target documents among the labelled ones.  The
+    target model is fitted on about 50,000 of them, so their ids can be sent to every task
+    and no text is shuffled.
     """
     docs = read(spark, data_dir, "documents")
     labels = read(spark, data_dir, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     share = labels.agg(F.avg(F.coalesce("good", F.lit(False)).cast("int"))).first()[0] or 0.0
-    return resample(docs, docs.join(labels.where("good"), "doc_id", "left_semi"), share)
+    return resample(docs, docs.join(F.broadcast(draw(labels.where("good"), "doc_id", 50_000)), "doc_id", "left_semi"), share)
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
