@@ -19,9 +19,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogscope.llm.common import slices, work_dir
+from smogscope.llm.common import draw, slices
 from smogscope.llm.html_dom import Node, read_page
 from smogscope.llm.html_layouts import compose
+from smogscope.session import work_dir
 
 #: Words of tag names, classes, ids and roles that tell what an element is for.
 PURPOSES = [
@@ -114,7 +115,7 @@ class Trees:
 def learn_layout(pages: DataFrame, layouts: int = 600, sample: int = 200, seed: int = 11) -> Trees:
     """Train on ``layouts`` composed pages, filled with the text of about ``sample`` pages (column ``html``)."""
     spark = pages.sparkSession
-    some = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(sample).collect()
+    some = draw(pages.where("html is not null").select("html"), "html", sample).collect()
     sentences = sorted({s.strip() + "." for r in some for node in read_page(r.html) for s in node.text.split(".") if 3 < len(s) < 300})
     rng = random.Random(seed)
     sentences = sentences or ["This page has one sentence of text."]
