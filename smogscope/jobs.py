@@ -19,6 +19,7 @@ from smogscope.plans import calendar_stats as cs
 from smogscope.plans import county_rankings as cr
 from smogscope.plans import export_current as ec
 from smogscope.plans import export_history as eh
+from smogscope.plans import export_summaries as es
 from smogscope.plans import ingest as ig
 from smogscope.plans import profiles as pf
 from smogscope.plans import readings_filters as rf
@@ -27,6 +28,7 @@ from smogscope.plans import weekly_changes as wc
 from smogscope.plans import words as wd
 from smogscope.session import work_dir
 from smogscope.sources.export_json import read_export_json
+from smogscope.sources.storage import saved
 from smogscope.sources.readings_csv import read_readings_csv, write_readings_csv
 from smogscope.sources.text_files import (
     read_lines, read_text, write_lines, write_sorted_lines, write_text_files,
@@ -45,10 +47,10 @@ def _with_report(spark: SparkSession, name: str, result: DataFrame,
     """Write ``lines(result)`` as the report file ``<out>/report`` and return ``result``.
 
     ``out`` defaults to a fresh folder for job ``name``.  Only for small
-    results (a few rows per county at most): the result is persisted so that
+    results (a few rows per county at most): the result is stored, so that
     the report and the caller share one computation.
     """
-    result = result.persist()
+    result = saved(result, f"{name}-result")
     write_lines(lines(result), f"{out or work_dir(spark, name)}/report")
     return result
 
@@ -99,6 +101,10 @@ def daily_county_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.daily_county_means(_readings(spark, data_dir))
 
 
+def daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.daily_series_filled(_readings(spark, data_dir))
+
+
 def annual_county_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.annual_county_means(_readings(spark, data_dir))
 
@@ -123,16 +129,12 @@ def approx_county_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanest_counties(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ten cleanest counties of 2020; also written as 'county<TAB>mean' report lines."""
-    order = [F.col("mean_aqi").asc(), F.col("county").asc()]
-    return _with_report(spark, "cleanest_counties", cr.cleanest_counties(_readings(spark, data_dir)),
-                        lambda r: rp.county_value_lines(r, "mean_aqi", order), out)
+    return _with_report(spark, "cleanest_counties", cr.cleanest_counties(_readings(spark, data_dir)), rp.cleanest_lines, out)
 
 
 def worst_counties(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ten worst counties of 2020; also written as 'county<TAB>mean' report lines."""
-    order = [F.col("mean_aqi").desc(), F.col("county").desc()]
-    return _with_report(spark, "worst_counties", cr.worst_counties(_readings(spark, data_dir)),
-                        lambda r: rp.county_value_lines(r, "mean_aqi", order), out)
+    return _with_report(spark, "worst_counties", cr.worst_counties(_readings(spark, data_dir)), rp.worst_lines, out)
 
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +217,10 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.top_words(read_note_lines(spark, data_dir))
 
 
+def log_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wd.log_keywords(read_note_lines(spark, data_dir))
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.approx_distinct_words(read_note_lines(spark, data_dir))
 
@@ -309,6 +315,10 @@ def weekly_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.weekly_aqi_forecast(_readings(spark, data_dir))
 
 
+def weekly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.weekly_forecast_backtest(_readings(spark, data_dir))
+
+
 # --- text files and report sinks -----------------------------------------------------
 
 def scan_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -349,3 +359,55 @@ def export_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollutant_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return eh.pollutant_mix_by_state(read_export(spark, data_dir))
+
+
+def annual_mean_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return es.annual_mean_vintages(read_export(spark, data_dir))
+
+
+def county_annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return es.county_annual_summary(read_export(spark, data_dir))
+
+
+def readings_export_reconciliation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Agreement of readings and current export records; the points that disagree go to ``<out>/disagreements``."""
+    points = saved(es.compare_points(read_readings(spark, data_dir), read_export(spark, data_dir)), "compared-points")
+    points.where("status <> 'equal'").write.mode("overwrite").parquet(
+        f"{out or work_dir(spark, 'readings_export_reconciliation')}/disagreements")
+    return es.reconciliation(points)
+
+
+# --- from raw exports to all reports ------------------------------------------------------
+
+def full_analysis_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """:func:`analyse_exports` over the export table."""
+    return _analyse(spark, read_export(spark, data_dir), out or work_dir(spark, "full_analysis_run"))
+
+
+def analyse_exports(spark: SparkSession, json_paths: str | Sequence[str], out: str, record_per_line: bool = False) -> DataFrame:
+    """Turn export files into readings CSV and produce every AQI report from that CSV.
+
+    Writes ``<out>/readings``, ``<out>/quarantine`` and one file for each report in ``<out>/reports/<name>``, and
+    returns the report lines: report, line_no, line.  A county id that a CSV line cannot carry sends
+    its record to the quarantine.
+    """
+    return _analyse(spark, read_export_json(spark, json_paths, record_per_line), out)
+
+
+def _analyse(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    fits = F.coalesce(F.col("gisjoin").rlike(r"^[^,\r\n]+\z"), F.lit(True))  # a missing county is found by the ingest
+    unfit = raw.where(~fits).select("oid", "exported_at", F.lit("unfit_county").alias("reason"))
+    ig.export_quarantine(raw.where(fits)).union(unfit).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_readings_csv(ig.ingest_export(raw.where(fits)), f"{out}/readings")
+    readings = read_readings_csv(spark, f"{out}/readings")
+    reports = {
+        "extremes": rp.extremes_report(readings),
+        "weekly_change": rp.weekly_change_report(readings),
+        "yearly_changes": rp.yearly_changes_report(readings),
+        "cleanest": rp.cleanest_report(readings),
+        "worst": rp.worst_report(readings),
+    }
+    for name, lines in reports.items():
+        write_lines(lines, f"{out}/reports/{name}")
+    written = read_lines(spark, [f"{out}/reports/{name}" for name in reports])
+    return written.select(F.element_at(F.split("path", "/"), -2).alias("report"), F.col("line_no").cast("int").alias("line_no"), "line")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogscope.session import checkpoint_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (fewer if there are fewer rows)."""
@@ -41,15 +43,16 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "line_no", s
     counts the rows of each sorted partition, and a row's number is the
     count of rows in earlier partitions plus its index in its own partition
     (the low 33 bits of ``monotonically_increasing_id``).  Only one count per
-    partition reaches the driver.  The sorted frame is persisted so that
+    partition reaches the driver.  The sorted frame is checkpointed so that
     the counts and the numbering see the same partitions.  ``order`` must be
     a total order for the numbers to be repeatable.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
-        .persist()
+        .checkpoint()
     )
     counts = sorted((r["_part"], r["count"]) for r in tagged.groupBy("_part").count().collect())
     offsets, running = [], start

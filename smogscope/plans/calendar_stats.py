@@ -104,6 +104,25 @@ def daily_county_means(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_series_filled(readings: DataFrame) -> DataFrame:
+    """county, d, observed, mean_aqi, gap_days: every date from a county's first to its last.
+
+    Dates without a reading lie on the straight line between the observed dates around them, and
+    ``gap_days`` is the length of their gap (0 on observed dates).
+    """
+    daily = with_day(with_aqi(readings)).groupBy("county", "d").agg(F.avg("aqi").alias("mean_aqi"))
+    following = Window.partitionBy("county").orderBy("d")
+    spans = daily.select(
+        "county", "d", "mean_aqi", F.lead("mean_aqi").over(following).alias("next_mean"),
+        F.coalesce(F.date_diff(F.lead("d").over(following), "d"), F.lit(1)).alias("days"))
+    step = F.col("step")
+    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("days") - 1))).select(
+        "county", F.date_add("d", step).alias("d"), (step == 0).alias("observed"),
+        F.when(step == 0, F.col("mean_aqi")).otherwise(
+            F.col("mean_aqi") + (F.col("next_mean") - F.col("mean_aqi")) * step / F.col("days")).alias("mean_aqi"),
+        F.when(step == 0, 0).otherwise(F.col("days") - 1).alias("gap_days"))
+
+
 def annual_county_means(readings: DataFrame) -> DataFrame:
     """county, year, n, days (distinct dates), mean_aqi per county and calendar year.
 
@@ -242,6 +261,16 @@ SELECT county, d, count(*) AS n, avg(aqi) AS mean_aqi, min(aqi) AS min_aqi, max(
 FROM ({READINGS_CALENDAR}) GROUP BY county, d
 """
 
+DAILY_SERIES_FILLED_SQL = f"""
+WITH o AS (SELECT county, d, avg(aqi) AS m FROM ({READINGS_CALENDAR}) GROUP BY county, d),
+days AS (SELECT county, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM o GROUP BY county),
+n AS (SELECT days.county, days.d, b.d AS d0, b.m AS m0, a.d AS d1, a.m AS m1
+      FROM days ASOF JOIN o b ON days.county = b.county AND days.d >= b.d ASOF JOIN o a ON days.county = a.county AND days.d <= a.d)
+SELECT county, d, d = d0 AS observed, CASE WHEN d = d0 THEN m0 ELSE m0 + (m1 - m0) * (d - d0) / (d1 - d0) END AS mean_aqi,
+       CAST(CASE WHEN d = d0 THEN 0 ELSE d1 - d0 - 1 END AS INTEGER) AS gap_days
+FROM n
+"""
+
 ANNUAL_COUNTY_MEANS_SQL = f"""
 SELECT county, year, count(*) AS n, count(DISTINCT d) AS days, avg(aqi) AS mean_aqi
 FROM ({READINGS_CALENDAR}) GROUP BY county, year

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from smogscope.functions.formatting import double_text, padded_magnitude, two_digit
 from smogscope.operators.ranking import number_rows
 from smogscope.plans import calendar_stats as cs
+from smogscope.plans import county_rankings as cr
+from smogscope.plans import ingest as ig
 from smogscope.plans import weekly_changes as wc
 
 # Labels of the extremes report by (grouping, extreme).  The two weekday
@@ -61,6 +63,26 @@ def county_value_lines(df: DataFrame, value_col: str, order: list) -> DataFrame:
         "line_no", F.concat(F.col("county"), F.lit("\t"), double_text(value_col)).alias("line"))
 
 
+def cleanest_lines(cleanest: DataFrame) -> DataFrame:
+    """line_no, line = 'county<TAB>mean', the least mean first."""
+    return county_value_lines(cleanest, "mean_aqi", [F.col("mean_aqi").asc(), F.col("county").asc()])
+
+
+def worst_lines(worst: DataFrame) -> DataFrame:
+    """line_no, line = 'county<TAB>mean', the greatest mean first."""
+    return county_value_lines(worst, "mean_aqi", [F.col("mean_aqi").desc(), F.col("county").desc()])
+
+
+def cleanest_report(readings: DataFrame) -> DataFrame:
+    """The ten cleanest counties of 2020 as report lines."""
+    return cleanest_lines(cr.cleanest_counties(readings))
+
+
+def worst_report(readings: DataFrame) -> DataFrame:
+    """The ten worst counties of 2020 as report lines."""
+    return worst_lines(cr.worst_counties(readings))
+
+
 def weekly_change_lines(largest: DataFrame) -> DataFrame:
     """line_no, line = 'county<TAB>change', numbered in county byte order."""
     return county_value_lines(largest, "change", [F.col("county").asc()])
@@ -110,3 +132,15 @@ SELECT CAST(rank + 1 AS INTEGER) AS line_no,
          || printf('%02d', week) || ',' || year_pair AS line
 FROM ({wc.TOP_YEARLY_CHANGES_SQL})
 """
+
+# Every report over the readings of the export table, whose county ids fit a CSV line.
+FULL_ANALYSIS_SQL = f"""
+WITH readings AS MATERIALIZED (SELECT * FROM ({ig.INGEST_JSON_EXPORT_SQL}) WHERE NOT regexp_matches(county, '^$|[,\r\n]'))
+SELECT 'extremes' AS report, line_no, line FROM ({EXTREMES_REPORT_SQL})
+UNION ALL SELECT 'weekly_change', line_no, line FROM ({WEEKLY_CHANGE_REPORT_SQL})
+UNION ALL SELECT 'yearly_changes', line_no, line FROM ({YEARLY_CHANGES_REPORT_SQL})
+UNION ALL SELECT 'cleanest', CAST(row_number() OVER (ORDER BY mean_aqi, county) AS INTEGER), county || chr(9) || CAST(mean_aqi AS VARCHAR)
+FROM ({cr.CLEANEST_COUNTIES_SQL})
+UNION ALL SELECT 'worst', CAST(row_number() OVER (ORDER BY mean_aqi DESC, county DESC) AS INTEGER), county || chr(9) || CAST(mean_aqi AS VARCHAR)
+FROM ({cr.WORST_COUNTIES_SQL})
+"""

@@ -7,7 +7,7 @@ combined map-side, so a very common word costs one partial count per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogscope.functions.text import TOKEN_PATTERN, token_array
@@ -44,6 +44,25 @@ def top_words(lines: DataFrame, k: int = 100, text_col: str = "value") -> DataFr
     return ranked_top_k(word_count(lines, text_col), order, k).select("rank", "word", "count")
 
 
+def log_keywords(lines: DataFrame, k: int = 10, text_col: str = "value") -> DataFrame:
+    """path, rank, word, n, files, score: the k words that characterize each file.
+
+    ``score`` is n * ln(all files / files with the word), so a word that every file holds scores 0 and
+    is left out.  Scores are compared at 6 decimals, ties by word in byte order.  Each task keeps
+    its own k best words of a file before they are ranked together.
+    """
+    counts = word_count_by_file(lines, text_col)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.select("path").distinct().agg(F.count(F.lit(1))).scalar()
+    scored = (
+        counts.withColumnRenamed("count", "n").join(spread.withColumn("all_files", all_files).where("files < all_files"), "word")
+        .withColumn("score", F.col("n") * F.log(F.col("all_files") / F.col("files")))
+    )
+    best = Window.partitionBy("path").orderBy(F.round("score", 6).desc(), F.col("word").asc())
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "path", "rank", "word", "n", "files", "score")
+
+
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01, text_col: str = "value") -> DataFrame:
     """distinct_words: a HyperLogLog++ estimate of the number of distinct tokens.
 
@@ -84,3 +103,11 @@ SELECT path, line_no, CAST(pos AS INTEGER) AS pos, word FROM (
   SELECT path, line_no, generate_subscripts(t, 1) AS pos, unnest(t) AS word
   FROM (SELECT path, line_no, regexp_extract_all(value, '{TOKEN_PATTERN}') AS t FROM note_lines))
 """
+
+LOG_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}), w AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT path, word, count AS n, files, count * ln((SELECT count(DISTINCT path) FROM note_lines) / files) AS score
+      FROM c JOIN w USING (word) WHERE files < (SELECT count(DISTINCT path) FROM note_lines))
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank, word, n, files, score
+FROM s QUALIFY rank <= 10
+"""
