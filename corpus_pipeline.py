@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogscope.llm.common import read, saved, ship_package
+from smogscope.llm.common import read, ship_package
 from smogscope.llm.decontamination import decontaminate
 from smogscope.llm.language_id import UNDETERMINED, language_of, learn_languages
 from smogscope.llm.line_quality import clean
 from smogscope.llm.packing import default_encoding, pack
 from smogscope.llm.simhash import deduplicate
+from smogscope.sources.storage import saved
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
