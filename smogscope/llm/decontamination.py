@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogscope.llm.common import saved, texts
+from smogscope.llm.common import texts
+from smogscope.sources.storage import saved
 
 #: Words are ASCII letters in lower case, digits and all characters beyond ASCII.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))

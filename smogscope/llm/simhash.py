@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from smogscope.llm.common import cut, saved, texts
+from smogscope.llm.common import cut, texts
+from smogscope.sources.storage import saved
 
 _SEED = 42
 _PART = 1 << 18
