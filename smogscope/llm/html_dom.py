@@ -11,8 +11,9 @@ import html
 import re
 from dataclasses import dataclass, field
 
-# Elements whose content is no page text.
-_SILENT = "script|style|noscript|template|head|title|svg|iframe|object|canvas"
+# Elements whose content is no page text.  The head is not among them: its end tag may be missing, and
+# all that can stand in it is silent or empty anyway.
+_SILENT = "script|style|noscript|noframes|template|title|svg|iframe|object|canvas"
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,7 +21,7 @@ _ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table select".split())
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg(?:[\s/][^>]*)?/>|<({_SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>|<[!?/][^>]*>""", re.S | re.I)
 
 
@@ -91,7 +92,7 @@ def read_page(page: str) -> list[Node]:
                     if nodes[stack[i]].tag in _ITEMS[tag]:
                         del stack[i:]
                         break
-            if tag not in ("html", "body"):
+            if tag not in ("html", "head", "body"):
                 stack.append(add(Node(tag, stack[-1], m[4])))
     say(page[at:])
     end_run()

@@ -147,3 +147,13 @@ def test_unclosed_elements_end_where_browsers_end_them():
     nodes = read_page("<ul><li>a<li>b<ul><li>c</ul><li>d</ul><p>e<b>f<br>g<p>h &eacute;&nbsp;i</div>j<td>k<!-- <p>no -->")
     texts = [(n.text, nodes[n.parent].tag) for n in nodes if not n.tag]
     assert texts == [("a", "li"), ("b", "li"), ("c", "li"), ("d", "li"), ("ef g", "p"), ("h é ij", "p"), ("k", "td")]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><body><p>all of it</p>",
+    "<head><title>T</title><script>var a</script><p>all of it</p>",
+    "<head><title>T</title></head><p><svg/>all <svg width='1' />of it</p><svg><text>icon</text></svg>",
+    "<object-x><p>all of it</p></object-x><object data=x>none</object>",
+])
+def test_silent_elements_end_before_the_page_text(page):
+    assert " ".join(n.text for n in read_page(page) if not n.tag) == "all of it"
