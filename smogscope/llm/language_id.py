@@ -24,16 +24,18 @@ def learn_languages(labelled: DataFrame, order: int = 3, share: float = 2 ** -16
                     sample: int = 2000) -> dict[str, ContextTree]:
     """A context tree for each language of ``labelled`` (columns ``text`` and ``lang``).
 
-    About ``sample`` texts of each language are used, whole and drawn by a hash
-    of the text, so the cost does not grow with the table; a language with
-    fewer gives them all.  Rows without a text or a language teach nothing.
+    About ``sample`` distinct texts of each language are used, whole and drawn by a
+    hash of the text, so the cost does not grow with the table; a language with
+    fewer gives them all.  Copies of a text count once.  Rows without a text or a
+    language teach nothing.
     """
     known = labelled.select("text", F.col("lang").alias("model")).where("text is not null and model is not null")
-    sizes = known.groupBy("model").count()
+    sizes = known.groupBy("model").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
     drawn = (
         known.join(F.broadcast(sizes), "model")  # one row per language
         .where(draw * F.col("count") < F.lit(sample))
+        .select("model", "text").distinct()
     )
     return load_trees(context_counts(drawn, order, share))
 

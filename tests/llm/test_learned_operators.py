@@ -41,6 +41,16 @@ def test_languages_of_held_out_texts(spark):
     assert spark.range(1).select(language_of(spark, nothing)(F.lit("abc")).alias("f")).first().f.lang == "und"
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    copied, other = sentence("de", 1), [sentence("en", i) for i in range(40)]
+    once = spark.createDataFrame([(copied, "de"), *((t, "en") for t in other)], "text string, lang string")
+    often = once.union(spark.range(3000).select(F.lit(copied), F.lit("de")))
+    want, got = learn_languages(once, sample=50), learn_languages(often, sample=50)
+    assert sorted(got) == ["de", "en"]
+    asked = [t.encode() for t in (copied, *other)]
+    assert all(got[lang].score(asked).tolist() == want[lang].score(asked).tolist() for lang in want)
+
+
 def test_resampling_prefers_text_like_the_target(spark):
     good = [(i, prose(i, 80)) for i in range(300)]
     bad = [(1000 + i, prose(i, 80).replace("the", "spam").replace("and", "offer")) for i in range(300)]
