@@ -93,17 +93,21 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, limit:
     words; an item without words is never hit; a null item id counts as an empty one.
 
     Every task holds the windows of at most ``limit`` bytes of benchmark text.  A larger
-    benchmark is divided and the documents are read once for each part; rows that
-    share an id and a number of words are then reported as one.
+    benchmark is divided and the documents are read once for each part, from a stored
+    copy with numbered rows, so that the parts of a row's result find each other.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null")
     length = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = 1 + length // limit
+    keys = ["doc_id"]
+    if parts > 1:
+        keys = ["row", "doc_id"]
+        docs = saved(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered-documents")
     found = []
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         match = _matches(docs.sparkSession, [(r.item, r.text) for r in own], size)
-        found.append(docs.select("doc_id", match(F.col("text")).alias("found")).select("doc_id", "found.*"))
+        found.append(docs.select(*keys, match(F.col("text")).alias("found")).select(*keys, "found.*"))
         if parts > 1:
             found[-1] = saved(found[-1], "benchmark-hits")
     if parts == 1:
@@ -112,7 +116,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, limit:
     for more in found[1:]:
         both = both.union(more)
     merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return both.groupBy("doc_id", "n_words").agg(merged("hits"), merged("items"))
+    return both.groupBy("row", "doc_id", "n_words").agg(merged("hits"), merged("items")).drop("row")
 
 
 def cut_words(text: bytes, places: list[int]) -> bytes:

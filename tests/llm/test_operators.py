@@ -45,6 +45,16 @@ def test_benchmark_hits_equal_a_plain_search(spark):
             assert got[i] == (len(words), sorted(hits), sorted(found)), (i, limit)
 
 
+@pytest.mark.parametrize("limit", [1 << 20, 20])  # held at once, or in several parts
+def test_every_row_has_its_own_hits(spark, limit):
+    texts = ["one two three four", "five six seven eight", "five six seven eight", "nine ten eleven twelve"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "two three"), (2, "six seven"), (3, "seven eight"), (4, "no such words")], "item_id long, text string")
+    found = find_benchmark(docs, bench, limit=limit).collect()
+    assert sorted((r.n_words, r.hits, r["items"]) for r in found) == [
+        (4, [], []), (4, [1, 2], ["1"]), (4, [1, 2, 3], ["2", "3"]), (4, [1, 2, 3], ["2", "3"])]
+
+
 def test_contaminated_documents_go_or_lose_the_passage(spark):
     passage = "eleven plain words that no other document of this test would ever hold"
     docs = documents(spark, [prose(1), f"{prose(2)} {passage}! {prose(3)}", passage, None, prose(1)])
