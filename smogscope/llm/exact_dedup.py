@@ -33,7 +33,7 @@ def equal_texts(docs: DataFrame, text: Column, width: int = 64, growth: int = 8)
     with the smallest id, or one of them if rows repeat an id.  Null ids come last; a null text equals an empty one.
 
     The first round splits by ``width`` bytes, every further one by ``growth`` times as many as before.  Groups are counted
-    with partial sums in each task.  A group of many copies is joined with one row, so adaptive execution can divide it.
+    with partial sums in each task.  A group of many copies is joined with one row by sorting, so adaptive execution can divide it.
     """
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.lit(0).cast("long").alias("group"), text.alias("text"))
     rows = rows.select("doc_id", "row", "group", F.sha2("text", 256).alias("text_sha256"), F.col("text").cast("binary").alias("rest"))
@@ -45,7 +45,7 @@ def equal_texts(docs: DataFrame, text: Column, width: int = 64, growth: int = 8)
             .withColumn("next", F.monotonically_increasing_id()), "shared-bytes")
         done = F.col("size").isNull() | (F.octet_length("head") < width)
         width *= growth
-        joined = rows.join(shared, ["group", "head"], "left").select(
+        joined = rows.hint("merge").join(shared, ["group", "head"], "left").select(
             "doc_id", "row", "text_sha256", done.alias("done"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
             F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
             (F.col("size").isNull() | (F.col("first.row") == F.col("row"))).alias("kept"),
