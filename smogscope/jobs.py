@@ -20,6 +20,7 @@ from smogscope.plans import county_rankings as cr
 from smogscope.plans import export_current as ec
 from smogscope.plans import export_history as eh
 from smogscope.plans import export_summaries as es
+from smogscope.plans import exposure as ex
 from smogscope.plans import ingest as ig
 from smogscope.plans import profiles as pf
 from smogscope.plans import readings_filters as rf
@@ -377,6 +378,24 @@ def readings_export_reconciliation(spark: SparkSession, data_dir: str, out: str
     return es.reconciliation(points)
 
 
+# --- exposure ------------------------------------------------------------------------------
+
+def export_asof_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.export_asof_readings(read_export(spark, data_dir), read_readings(spark, data_dir))
+
+
+def rolling_30_day_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.rolling_exposure(_readings(spark, data_dir))
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.pollution_episodes(_readings(spark, data_dir))
+
+
+def regional_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.regional_episodes(_readings(spark, data_dir))
+
+
 # --- from raw exports to all reports ------------------------------------------------------
 
 def full_analysis_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -25,8 +25,8 @@ def heavy_hitters(lines: DataFrame, text_col: str, support: float) -> DataFrame:
         F.pmod(F.xxhash64(text_col), F.lit(BUCKETS)).alias("bucket"), F.explode(token_array(text_col)).alias("word"))
     merged = (
         tokens.groupBy("bucket").agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit(True).alias("all"))  # a plain total would combine no sketches where there are no tokens
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total"))
-        .where("total > 0")
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / support)})")
     return (
