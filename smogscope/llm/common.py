@@ -49,10 +49,10 @@ def remainder(doc_id: Column, modulus: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % F.lit(modulus)
 
 
-def draw(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df`` (all if it has fewer), chosen by a hash of column ``key``."""
+def draw(df: DataFrame, key: str | list[str], rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all if it has fewer), chosen by a hash of the columns ``key``."""
     count = df.count()
-    place = F.pmod(F.xxhash64(F.col(key), F.lit(3)), F.lit(1 << 40))
+    place = F.pmod(F.xxhash64(*([key] if isinstance(key, str) else key), F.lit(3)), F.lit(1 << 40))
     return df.where(place * F.lit(count / (1 << 40)) < F.lit(rows))
 
 

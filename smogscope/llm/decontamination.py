@@ -29,36 +29,46 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class WindowSet:
-    """All windows of ``size`` words of the items; a shorter item is one window."""
+    """All windows of ``size`` words of the items; a shorter item is one window.
+
+    The words of all items are kept as one array of numbers.  A window is its place there, and the places are sorted by
+    the hash of the window.  That takes about 20 bytes for each word of the items, beside their distinct words.
+    """
 
     def __init__(self, items: list[tuple[str, str | None]], size: int = 10):
         self.number: dict[bytes, int] = {}
-        self.windows: dict[int, dict[bytes, set[str]]] = {}
-        for item, text in items:
-            words = words_of((text or "").encode())
-            ids = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words], np.int64)
-            length = min(size, len(ids))
-            for i in range(len(ids) - length + 1 if length else 0):
-                self.windows.setdefault(length, {}).setdefault(ids[i:i + length].tobytes(), set()).add(item)
-        self.hashes = {
-            length: np.unique(_hashes(np.frombuffer(b"".join(found), np.int64), length, np.arange(len(found)) * length))
-            for length, found in self.windows.items()
-        }
+        self.items = [item for item, _ in items]
+        coded = [np.array([self.number.setdefault(w, len(self.number) + 1) for w in words_of((text or "").encode())], np.int32)
+                 for _, text in items]
+        self.ids = np.concatenate([np.empty(0, np.int32), *coded])
+        counts = np.fromiter(map(len, coded), np.int64, len(coded))
+        self.begins = np.cumsum(counts) - counts
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        lengths = np.minimum(counts, size)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            of = np.flatnonzero(lengths == length)
+            places = np.concatenate([np.arange(b, b + n - length + 1, dtype=np.int32) for b, n in zip(self.begins[of], counts[of])])
+            hashes = _hashes(self.ids, length, places)
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], places[order]
 
     def scan(self, text: bytes) -> tuple[int, np.ndarray, set[str]]:
         """The number of words, the places of those in any benchmark window, and the items hit."""
         words = words_of(text)
-        ids = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
+        ids = np.fromiter(map(self.number.get, words, repeat(0)), np.int32, len(words))
         known = np.append(0, np.cumsum(ids > 0))
         hit, items = np.zeros(len(ids), bool), set()
-        for length, hashes in self.hashes.items():
+        for length, (hashes, places) in self.windows.items():
             begins = np.flatnonzero(known[length:] - known[:-length] == length)
-            if len(begins):
-                begins = begins[np.isin(_hashes(ids, length, begins), hashes)]
-            for i in begins.tolist():
-                if found := self.windows[length].get(ids[i:i + length].tobytes()):
-                    hit[i:i + length] = True
-                    items |= found
+            wanted = _hashes(ids, length, begins)
+            first, after = np.searchsorted(hashes, wanted), np.searchsorted(hashes, wanted, "right")
+            for i in np.flatnonzero(after > first).tolist():
+                here = ids[begins[i]:begins[i] + length]
+                found = places[first[i]:after[i]]
+                found = found[(self.ids[found[:, None] + np.arange(length)] == here).all(axis=1)]  # equal word by word
+                if len(found):
+                    hit[begins[i]:begins[i] + length] = True
+                    items.update(self.items[k] for k in np.unique(np.searchsorted(self.begins, found, "right") - 1).tolist())
         return len(words), np.flatnonzero(hit), items
 
 
@@ -85,38 +95,38 @@ def _matches(spark: SparkSession, items: list[tuple[str, str | None]], size: int
     return match
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, limit: int = 32 << 20) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, limit: int = 8 << 20) -> DataFrame:
     """Look for the windows of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_words``, ``hits`` (places of the words that lie in a window, from
     0) and ``items`` (ids of the items hit, as strings) for every row.  A null text has no
     words; an item without words is never hit; a null item id counts as an empty one.
 
-    Every task holds the windows of at most ``limit`` bytes of benchmark text.  A larger
+    Every task holds the windows of at most ``limit`` bytes of benchmark text (and one item).  A larger
     benchmark is divided and the documents are read once for each part, from a stored
     copy with numbered rows, so that the parts of a row's result find each other.
     """
+    return _scanned(docs.select(F.struct("doc_id").alias("doc"), "text"), benchmark, size, limit).select("doc.doc_id", "found.*")
+
+
+def _scanned(rows: DataFrame, benchmark: DataFrame, size: int, limit: int) -> DataFrame:
+    """``rows`` (``doc``, ``text``) as ``doc`` and ``found``: the number of words, the places hit and the items hit."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null")
     length = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = 1 + length // limit
-    keys = ["doc_id"]
     if parts > 1:
-        keys = ["row", "doc_id"]
-        docs = saved(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered-documents")
-    found = []
+        rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        match = _matches(docs.sparkSession, [(r.item, r.text) for r in own], size)
-        found.append(docs.select(*keys, match(F.col("text")).alias("found")).select(*keys, "found.*"))
-        if parts > 1:
-            found[-1] = saved(found[-1], "benchmark-hits")
-    if parts == 1:
-        return found[0]
-    both = found[0]
-    for more in found[1:]:
-        both = both.union(more)
+        match = _matches(rows.sparkSession, [(r.item, r.text) for r in own], size)
+        if parts == 1:
+            return rows.select("doc", match(F.col("text")).alias("found"))
+        hits = saved(rows.select("row", match(F.col("text")).alias("found")).select("row", "found.*"), "benchmark-hits")
+        found = hits if found is None else found.union(hits)
     merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return both.groupBy("row", "doc_id", "n_words").agg(merged("hits"), merged("items")).drop("row")
+    found = found.groupBy("row", "n_words").agg(merged("hits"), merged("items"))
+    return rows.select("row", "doc").join(found.select("row", F.struct("n_words", "hits", "items").alias("found")), "row")
 
 
 def cut_words(text: bytes, places: list[int]) -> bytes:
@@ -130,26 +140,23 @@ def cut_words(text: bytes, places: list[int]) -> bytes:
     return b"".join(kept) + text[at:]
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit: float = 0.0, size: int = 10) -> DataFrame:
+def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit: float = 0.0, size: int = 10, limit: int = 8 << 20) -> DataFrame:
     """``docs`` without benchmark passages; returns the columns of ``docs``.
 
     A document is dropped if more than ``max_hit`` of its words are hit; from the others the
     hit words are cut out of ``text`` (``n_chars`` follows).  With the default every
-    document with a hit goes.  Rows that share an id share their fate.
+    document with a hit goes.  Each row is judged by itself, also if it shares its id with others or has none.
     """
-    hits = find_benchmark(docs, benchmark, size).where(F.size("hits") > 0)
-    hits = hits.select(F.col("doc_id").alias("hit_id"), "hits", (F.size("hits") > F.col("n_words") * F.lit(max_hit)).alias("drop"))
-    rows, own = docs.select(F.struct("*").alias("doc")), F.col("doc.doc_id").eqNullSafe(F.col("hit_id"))
-    if max_hit == 0:
-        return rows.join(hits, own, "left_anti").select("doc.*")
-
     @F.arrow_udf("string")
     def without(text: pa.Array, places: pa.Array) -> pa.Array:
         cut = [cut_words(t, p or []) for t, p in zip(texts(text), places.to_pylist())]
         return pa.array(cut, pa.binary()).cast(pa.string())
 
-    hits = hits.groupBy("hit_id").agg(F.max("drop").alias("drop"), F.first("hits").alias("hits"))
-    joined = rows.join(hits, own, "left").where(~F.coalesce("drop", F.lit(False)))
-    text = F.when(F.col("hits").isNull(), F.col("doc.text")).otherwise(without(F.col("doc.text"), F.col("hits")))
+    scanned = _scanned(docs.select(F.struct("*").alias("doc"), "text"), benchmark, size, limit)
+    hits = F.size("found.hits")
+    kept = scanned.where(hits <= F.col("found.n_words") * F.lit(max_hit))
+    if max_hit == 0:
+        return kept.select("doc.*")
+    text = F.when(hits == 0, F.col("doc.text")).otherwise(without(F.col("doc.text"), F.col("found.hits")))
     columns = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
-    return joined.withColumn("clean", text).select(*[columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    return kept.withColumn("clean", text).select(*[columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

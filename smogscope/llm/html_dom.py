@@ -14,15 +14,15 @@ from dataclasses import dataclass, field
 # Elements whose content is no page text.  The head is not among them: its end tag may be missing, and
 # all that can stand in it is silent or empty anyway.
 _SILENT = "script|style|noscript|noframes|template|title|svg|iframe|object|canvas"
-_INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                    "strike strong sub sup time tt u var wbr".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_INLINE = frozenset("a abbr area b base bdi bdo big cite code data del dfn em embed font i img input ins kbd label link mark "
+                    "meta param q s samp small source span strike strong sub sup time track tt u var wbr".split())
+_VOID = frozenset("br col hr".split())  # block elements without content
 _ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table select".split())
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<svg(?:[\s/][^>]*)?/>|<({_SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>|<[!?/][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"'=]++|=\s*+(?:"[^"]*"|'[^']*')|["'=])*+)>|<[!?/][^>]*>""", re.S | re.I)
 
 
 @dataclass(slots=True)

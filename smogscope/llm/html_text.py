@@ -115,7 +115,8 @@ class Trees:
 def learn_layout(pages: DataFrame, layouts: int = 600, sample: int = 200, seed: int = 11) -> Trees:
     """Train on ``layouts`` composed pages, filled with the text of about ``sample`` pages (column ``html``)."""
     spark = pages.sparkSession
-    some = draw(pages.where("html is not null").select("html"), "html", sample).collect()
+    rows = pages.where("html is not null").select("html", F.monotonically_increasing_id().alias("row"))
+    some = draw(rows, ["html", "row"], sample).collect()  # equal pages are drawn one by one
     sentences = sorted({s.strip() + "." for r in some for node in read_page(r.html) for s in node.text.split(".") if 3 < len(s) < 300})
     rng = random.Random(seed)
     sentences = sentences or ["This page has one sentence of text."]

@@ -5,8 +5,9 @@ Everything here is built from Spark's own expressions and runs inside the JVM.
 A line that stands in many different documents of one host is boilerplate: a
 licence, a notice, a menu.  Such lines are removed, and a document of which too
 little remains is rejected.  Copies of a document must not make its own lines look
-like boilerplate.  Documents are therefore told apart by the smallest hash of their
-five-word windows, which copies and nearly all near copies share.
+like boilerplate.  The documents that hold a line are therefore told apart by what
+they hold besides it: the smallest hash of the five-word windows in their other lines, which
+near copies mostly share.
 """
 
 from __future__ import annotations
@@ -63,19 +64,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
-    ``n_repeat_words``, words in five-word windows found twice or more;
-    ``signature``, a hash that copies share.  All but the signature are 0 for a null text.
+    ``n_repeat_words``, words in five-word windows found twice or more.  All are 0 for a null text.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    figures = lambda w: _let(_windows(w), lambda h: F.struct(
+    figures = lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        _repeat_words(h).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min(h), F.xxhash64(text)).alias("signature"),
-    ))
+        _let(_windows(w), _repeat_words).cast("long").alias("n_repeat_words"),
+    )
     return docs.withColumn("stats", _let(words(F.col("text")), figures))
 
 
@@ -85,37 +84,58 @@ def _line_key(line: Column) -> Column:
 
 
 def measure(docs: DataFrame, host: str) -> DataFrame:
-    """What the rules need to know of each row of ``docs``, without its text.
-
-    ``row`` numbers the rows; ``doc_id``; ``host``, empty for null; ``stats`` (see
-    :func:`text_statistics`); ``lines``, the hash and the size (in characters of words)
-    of each line with a word.  Written once, since it is read for the counts and the verdicts.
-    """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.struct(
-        _line_key(line).alias("line"), F.length(F.regexp_replace(line, SPACE, "")).alias("size")))
-    return saved(text_statistics(docs).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(host, F.lit("")).alias("host"), "stats",
-        F.filter(lines, lambda x: x["size"] > 0).alias("lines")), "line-quality")
+    """What the rules need to know of each row of ``docs`` (with its number, ``row``), without its text.
 
+    ``row``; ``doc_id``; ``host``, empty for null; ``stats`` (see :func:`text_statistics`); ``copy``, a hash of the text;
+    ``lines``, for each line with a word its hash, ``size`` (in characters of words), ``n`` (words) and ``low``, the
+    smallest hash of its five-word windows.  Written once, since it is read for the counts and the verdicts.
 
-def boilerplate(measured: DataFrame, max_share: float = 0.05, min_documents: int = 10) -> DataFrame:
+    "Smallest" follows one of 32 orders, chosen by the text, so that no single window decides for all documents.
+    """
+    copy = F.xxhash64(F.coalesce("text", F.lit("")))
+    order = lambda h: h.bitwiseXOR(F.shiftleft(F.col("copy"), 59))
+    figures = lambda line: _let(words(line), lambda w: F.struct(
+        _line_key(line).alias("line"), F.length(F.array_join(w, "")).alias("size"), F.size(w).alias("n"),
+        F.coalesce(F.array_min(F.transform(_windows(w), order)), order(F.xxhash64(w))).alias("low")))
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), figures)
+    return saved(text_statistics(docs.withColumn("copy", copy)).select(
+        "row", "doc_id", F.coalesce(host, F.lit("")).alias("host"), "stats", "copy", F.filter(lines, lambda x: x["size"] > 0).alias("lines")),
+        "line-quality")
+
+
+def boilerplate(measured: DataFrame, max_share: float = 0.05, min_documents: int = 10, long_line: int = 8, min_distinct: float = 0.06) -> DataFrame:
     """The lines that hosts repeat: ``host``, ``line``.
 
-    A line is boilerplate if it stands in more than ``min_documents`` documents of
-    the host and in more than ``max_share`` of them.  Copies count as one document.
+    A line is boilerplate if more than ``min_documents`` different documents of the host hold it.  One of fewer than ``long_line``
+    words may repeat by chance and must also stand in more than ``max_share`` of the host's documents.
+
+    Copies count as one document, and so do documents whose other lines have the same smallest window.
+    Near copies differ here and there, so of a large group of them some are counted; the different documents must
+    therefore be at least ``min_distinct`` of the texts that hold the line.
     """
-    seen = measured.select("host", F.col("stats.signature").alias("signature"), "lines")
-    documents = seen.groupBy("host", "signature").count().groupBy("host").agg(F.count("*").alias("documents"))
+    texts = measured.groupBy("host", "copy").agg(F.any_value("lines").alias("lines"))
+    first = F.array_min(F.transform("lines", lambda x: F.struct(x["low"], x["line"])))
+    second = F.array_min(F.transform(F.filter("lines", lambda x: x["line"] != F.col("first.line")), lambda x: x["low"]))
+    rest = lambda x: F.when(x["line"] == F.col("first.line"), F.col("second")).otherwise(F.col("first.low"))
+    line = lambda x: F.struct(x["line"].alias("line"), x["n"].alias("n"), rest(x).alias("rest"))
+    # Each of the 32 orders has a smallest window that near copies share: one document, not 32.
+    shared = F.expr("bit_count(bit_or(shiftleft(1L, cast(order as int))))") - 1
+    different = F.when(F.count("*") == F.sum("texts"), F.count("*")).otherwise(F.count("*") - shared)
+    held = (
+        texts.select("host", "copy", "lines", first.alias("first")).withColumn("second", second)
+        .select("host", F.col("copy").bitwiseAND(F.lit(31)).alias("order"), F.explode(F.array_distinct(F.transform("lines", line))).alias("x"))
+        .groupBy("host", "x.line", "order", "x.rest").agg(F.count("*").alias("texts"), F.max("x.n").alias("n"))
+        .groupBy("host", "line").agg(different.alias("different"), F.sum("texts").alias("texts"), F.max("n").alias("n"))
+        .where((F.col("different") > F.lit(min_documents)) & (F.col("different") >= F.col("texts") * F.lit(min_distinct)))
+    )
+    documents = texts.groupBy("host").agg(F.count("*").alias("documents"))
     return (
-        seen.select("host", "signature", F.explode(F.array_distinct("lines.line")).alias("line"))
-        .distinct().groupBy("host", "line").count().where(F.col("count") > F.lit(min_documents))
-        .join(documents, "host").where(F.col("count") > F.col("documents") * F.lit(max_share))
+        held.join(documents, "host").where((F.col("n") >= long_line) | (F.col("different") > F.col("documents") * F.lit(max_share)))
         .select("host", "line")
     )
 
 
-def judge(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_documents: int = 10,
-          min_left: float = 0.3, min_words: int = 10, max_repeated: int = 20) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", min_left: float = 0.3, min_words: int = 10, max_repeated: int = 20, **limits) -> DataFrame:
     """A verdict on every row of ``docs`` (columns ``doc_id``, ``text`` and ``host``).
 
     Returns ``doc_id``, the fields of :func:`text_statistics`, ``removed_chars`` and
@@ -123,42 +143,47 @@ def judge(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_do
     ``kept``.  The base rule asks for ``min_words`` words and at most ``max_repeated`` per
     cent of them in repeated windows.  A document that passes is kept unless its
     boilerplate lines leave less than ``min_left`` of its text.  A null text has no
-    words and fails.  Repeated rows get a verdict each.
+    words and fails.  Repeated rows get a verdict each.  ``limits`` go to :func:`boilerplate`.
     """
-    measured = measure(docs, host)
+    numbered = docs.select("doc_id", "text", F.col(host).alias("host"), F.monotonically_increasing_id().alias("row"))
+    return _verdicts(numbered, min_left, min_words, max_repeated, limits).drop("row")
+
+
+def _verdicts(numbered: DataFrame, min_left: float, min_words: int, max_repeated: int, limits: dict) -> DataFrame:
+    """:func:`judge` with the number of each ``row``."""
+    measured = measure(numbered, "host")
     removed = (
         measured.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.line", "x.size")
-        .join(boilerplate(measured, max_share, min_documents), ["host", "line"])
+        .join(boilerplate(measured, **limits), ["host", "line"])
         .groupBy("row").agg(F.sum("size").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     left = F.col("word_chars") - F.col("removed_chars")
     return (
         measured.join(removed, "row", "left")
-        .select("doc_id", "stats.*", F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
+        .select("row", "doc_id", "stats.*", F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
                 F.coalesce("removed_lines", F.array().cast("array<bigint>")).alias("removed_lines"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= F.col("word_chars") * F.lit(min_left)))
     )
 
 
-def clean(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
+def clean(docs: DataFrame, host: str = "source", min_left: float = 0.3, min_words: int = 10, max_repeated: int = 20, **limits) -> DataFrame:
     """``docs`` without the rejected rows and without boilerplate lines in the others.
 
     Takes the limits of :func:`judge` and returns the columns of ``docs``; ``n_chars``, if
-    there, follows the text.  Rows that share an id are kept only if each of them is.
+    there, follows the text.  Every row is judged by itself, also if it shares its id with others or has none.
+    The rows are stored once with their numbers, by which the verdicts find them.
     """
-    changes = (
-        judge(docs, host, **limits).where(~F.col("kept") | (F.size("removed_lines") > 0))
-        .groupBy("doc_id").agg(F.min("kept").alias("kept"), F.flatten(F.collect_list("removed_lines")).alias("lines"))
-        .select(F.col("doc_id").alias("changed_id"), F.struct("kept", "lines").alias("change"))
-    )
-    rows = docs.select(F.struct("*").alias("doc"))
-    left = F.array_join(F.filter(F.split(F.col("doc.text"), "\n"), lambda line: ~F.array_contains("change.lines", _line_key(line))), "\n")
-    text = F.when(F.size("change.lines") > 0, left).otherwise(F.col("doc.text"))
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    numbered = rows.select("row", "doc.doc_id", "doc.text", F.col(f"doc.{host}").alias("host"))
+    changes = saved(
+        _verdicts(numbered, min_left, min_words, max_repeated, limits).where(~F.col("kept") | (F.size("removed_lines") > 0))
+        .select("row", "kept", F.when(F.col("kept"), F.col("removed_lines")).alias("lines")), "line-verdicts")
+    left = F.array_join(F.filter(F.split(F.col("doc.text"), "\n"), lambda line: ~F.array_contains("lines", _line_key(line))), "\n")
+    text = F.when(F.size("lines") > 0, left).otherwise(F.col("doc.text"))
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return (
-        rows.join(changes, F.col("doc.doc_id").eqNullSafe(F.col("changed_id")), "left")
-        .where(F.coalesce("change.kept", F.lit(True)))
+        rows.join(changes, "row", "left").where(F.coalesce("kept", F.lit(True)))
         .select(*[columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
     )

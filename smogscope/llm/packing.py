@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -56,9 +56,7 @@ class LevelPacker:
         growth = (np.where(levels + length < self.size, 2 * self.counts[levels + length] + 1, 0)
                   - np.where(levels > 0, 2 * self.counts[levels] - 1, 0))
         level = int(levels[len(levels) - 1 - np.argmin(growth[::-1])])  # of equals, the fullest
-        window = self.windows[level].pop() if level else []
-        if level:
-            self.counts[level] -= 1
+        window = self._take(level) if level else []
         window.append((length, piece))
         if level + length == self.size:
             return window
@@ -66,6 +64,32 @@ class LevelPacker:
         self.windows.setdefault(level + length, []).append(window)
         return None
 
+    def complete_fullest(self, cut: Callable[[object, int], tuple[object, object]]) -> list:
+        """Fill the fullest open window with pieces of the emptiest ones and return it.
+
+        ``cut`` divides a piece after a number of tokens.
+        """
+        level = int(np.flatnonzero(self.counts)[-1])
+        window = self._take(level)
+        while level < self.size:
+            lowest = int(np.flatnonzero(self.counts)[0])
+            donor = self._take(lowest)
+            length, piece = donor.pop()
+            if (room := self.size - level) < length:
+                piece, rest = cut(piece, room)
+                donor.append((length - room, rest))
+                length = room
+            window.append((length, piece))
+            level += length
+            if donor:
+                self.counts[lowest - length] += 1
+                self.windows.setdefault(lowest - length, []).append(donor)
+        return window
+
+    def _take(self, level: int) -> list:
+        self.counts[level] -= 1
+        return self.windows[level].pop()
+
     def finish(self) -> list:
         """The pieces of all windows that are still open, fullest first."""
         left = [piece for level in sorted(self.windows, reverse=True) for window in self.windows[level] for piece in window]
@@ -81,8 +105,9 @@ def pack(docs: DataFrame, encoding_path: str, size: int = 1024, max_open: int =
     ``offset``, the piece's place there.  A document ends with id 0; a null text is empty.
 
     Whole windows are cut from long documents and the rest is placed by :class:`LevelPacker`.
-    Windows still open at the end of a task, or beyond ``max_open``, are taken apart and their
-    pieces cut to fill windows, so at most one window of a task is not full.  Repeated rows
+    Beyond ``max_open`` open windows, the fullest is filled up with pieces cut from the emptiest, so memory is
+    bounded.  Windows still open at the end of a task are taken apart and their pieces
+    cut to fill windows, so at most one window of a task is not full.  Repeated rows
     are packed like others.  A task that is run again numbers its windows alike.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -100,6 +125,10 @@ def pack(docs: DataFrame, encoding_path: str, size: int = 1024, max_open: int =
                 offset += length
             number += 1
 
+        def cut(piece: tuple, length: int) -> tuple[tuple, tuple]:
+            doc, start, ids, total = piece
+            return (doc, start, ids[:length], total), (doc, start + length, ids[length:], total)
+
         def refill() -> None:
             window, room = [], size
             for length, (doc, start, ids, total) in packer.finish():
@@ -133,7 +162,7 @@ def pack(docs: DataFrame, encoding_path: str, size: int = 1024, max_open: int =
                         if full := packer.add(len(ids) - whole, rest):
                             close(full)
                         elif packer.counts.sum() > max_open:
-                            refill()
+                            close(packer.complete_fullest(cut))
                 if rows:
                     yield made()
         refill()

@@ -125,6 +125,26 @@ def test_pieces_go_where_the_sum_of_squares_stays_smallest():
 # --- pages -----------------------------------------------------------------------------------------
 
 # A made-up page whose layout is none of the training layouts.
+def test_packing_keeps_its_rule_beyond_the_limit_of_open_windows(spark):
+    rng, packer, open_ = random.Random(6), LevelPacker(1024), 300
+    cut = lambda piece, n: ((piece[0], piece[1], n), (piece[0], piece[1] + n, piece[2] - n))
+    pieces, windows = [rng.randint(520, 1000) for _ in range(3000)], []
+    for i, length in enumerate(pieces):
+        if full := packer.add(length, (i, 0, length)):
+            windows.append(full)
+        elif packer.counts.sum() > open_:
+            windows.append(packer.complete_fullest(cut))
+        assert packer.counts.sum() <= open_
+        assert packer.counts.sum() == sum(map(len, packer.windows.values()))
+    assert all(sum(n for n, _ in w) == 1024 for w in windows) and len(windows) > 1800
+    found = sorted((i, start, n) for length, (i, start, n) in [p for w in windows for p in w] + packer.finish())
+    ends = {i: 0 for i in range(len(pieces))}
+    for i, start, n in found:
+        assert start == ends[i]
+        ends[i] += n
+    assert list(ends.values()) == pieces
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style></head><body class=home>
 <div class="site-header top"><a href="/">Home of news</a></div><nav><ul><li><a href=a>World</a><li><a href=b>Sport</a></ul></nav>
 <div id="wrap"><div class="post-content"><h1>The river &amp; the bridge</h1>
@@ -167,3 +187,8 @@ def test_unclosed_elements_end_where_browsers_end_them():
 ])
 def test_silent_elements_end_before_the_page_text(page):
     assert " ".join(n.text for n in read_page(page) if not n.tag) == "all of it"
+
+
+def test_stray_quotes_and_inline_images_stay_inside_their_line():
+    page = """<p title='it's'>Text <img src="a.png" alt="x > y"> goes on<input value=1>.</p><p class="b"">More</p><a href=x/>end"""
+    assert [n.text for n in read_page(page) if not n.tag] == ["Text goes on.", "More", "end"]

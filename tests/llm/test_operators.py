@@ -66,6 +66,25 @@ def test_contaminated_documents_go_or_lose_the_passage(spark):
     assert cut_words(b"a, b. C d", [1, 2]) == b"a,  d"
 
 
+@pytest.mark.parametrize("limit", [1 << 20, 30])  # the benchmark held at once, or in several parts
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_that_share_an_id_are_judged_one_by_one(spark, doc_id, limit):
+    rows = [(doc_id, "short and clean"), (doc_id, "some longer text that holds two three somewhere near its end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "two three"), (2, "no such words here")], "item_id long, text string")
+    assert [r.text for r in decontaminate(docs, bench, limit=limit).collect()] == [rows[0][1]]
+    cut = {r.text for r in decontaminate(docs, bench, max_hit=0.5, limit=limit).collect()}
+    assert cut == {rows[0][1], "some longer text that holds  somewhere near its end"}
+    good = prose(5)
+    docs = spark.createDataFrame([(doc_id, good, "h"), (doc_id, "too short", "h")], "doc_id long, text string, source string")
+    assert [r.text for r in clean(docs).collect()] == [good]
+
+
+def test_decontamination_moves_no_text(spark):
+    plan = decontaminate(documents(spark), spark.createDataFrame([(1, "a b")], "item_id long, text string"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
 # --- chat ------------------------------------------------------------------------------
 
 def test_chats_are_read_back_exactly(spark):
@@ -162,6 +181,16 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert clean(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("notice_lines", [1, 3])
+def test_documents_that_are_mostly_one_notice_are_rejected(spark, seed, notice_lines):
+    notice = prose(5000 + seed, 90, 90 // notice_lines)
+    texts = [prose(10_000 * (seed + 1) + i, 100) for i in range(400)]
+    texts += [f"{notice}\n{prose(20_000 * (seed + 1) + 600 + i, 10)}" for i in range(300)]
+    verdicts = {r.doc_id: r.kept for r in judge(documents(spark, texts).selectExpr("doc_id", "text", "'h' as source")).collect()}
+    assert all(verdicts[i] for i in range(400)) and not any(verdicts[i] for i in range(400, 700))
+
+
 # --- scores ---------------------------------------------------------------------------------------
 
 @pytest.mark.parametrize("table", [1 << 20, 16])  # all words common, or nearly none
