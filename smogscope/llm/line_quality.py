@@ -184,6 +184,6 @@ def clean(docs: DataFrame, host: str = "source", min_left: float = 0.3, min_word
     text = F.when(F.size("lines") > 0, left).otherwise(F.col("doc.text"))
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return (
-        rows.join(changes, "row", "left").where(F.coalesce("kept", F.lit(True)))
+        rows.hint("merge").join(changes, "row", "left").where(F.coalesce("kept", F.lit(True)))
         .select(*[columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
     )
