@@ -32,7 +32,7 @@ BOUNDARY = b"\xff"
 BLOCK = 1 << 20
 
 
-def _stream(parts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+def stream(parts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """All texts in one array, each after ``order`` boundary bytes and before one; and where each begins."""
     pad = BOUNDARY * order
     data = np.frombuffer(b"".join(x for t in parts for x in (pad, t, BOUNDARY)), np.uint8)
@@ -40,19 +40,24 @@ def _stream(parts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum(lengths) - lengths
 
 
+def runs(data: np.ndarray, lo: int, hi: int, order: int) -> np.ndarray:
+    """The ``order + 1`` bytes that end at each position from ``lo`` to ``hi``, packed with the last byte lowest."""
+    gram = np.zeros(hi - lo, np.int64)
+    for j in range(order, -1, -1):
+        gram = (gram << 8) | data[lo - j:hi - j]
+    return gram
+
+
 def count_grams(parts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs of ``order + 1`` bytes, packed with the last byte lowest, and their counts."""
-    data, begins = _stream(parts, order)
+    data, begins = stream(parts, order)
     coded = np.ones(len(data), bool)
     for j in range(order):
         coded[begins + j] = False
     keys, counts = [], []
     for lo in range(order, len(data), BLOCK):
         hi = min(lo + BLOCK, len(data))
-        gram = np.zeros(hi - lo, np.int64)
-        for j in range(order, -1, -1):
-            gram = (gram << 8) | data[lo - j:hi - j]
-        found, n = np.unique(gram[coded[lo:hi]], return_counts=True)
+        found, n = np.unique(runs(data, lo, hi, order)[coded[lo:hi]], return_counts=True)
         keys.append(found)
         counts.append(n)
     if not keys:
@@ -143,7 +148,7 @@ class ContextTree:
         """Log10 probability of each text, with its end."""
         if not parts:
             return np.empty(0)
-        data, begins = _stream(parts, self.order)
+        data, begins = stream(parts, self.order)
         found = np.zeros(len(data), np.float32)
         for lo in range(self.order, len(data), BLOCK):
             hi = min(lo + BLOCK, len(data))

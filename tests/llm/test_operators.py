@@ -15,6 +15,7 @@ from smogscope.llm.line_quality import clean, judge
 from smogscope.llm.lm_scoring import score_documents
 from smogscope.llm.sharding import permute, shard
 from smogscope.llm.simhash import deduplicate, fingerprint_of, near_duplicates
+from tests.llm.test_context_trees import slow_log10, table as table_of
 from tests.llm.rows import TEXTS, documents, prose
 
 SPACE_WORD = r"[^\x20\x09-\x0D]+"
@@ -194,7 +195,7 @@ def test_documents_that_are_mostly_one_notice_are_rejected(spark, seed, notice_l
 # --- scores ---------------------------------------------------------------------------------------
 
 @pytest.mark.parametrize("table", [1 << 20, 16])  # all words common, or nearly none
-def test_base_scores_equal_plain_counts(spark, table):
+def test_scores_equal_plain_models(spark, table):
     training = {i for i in range(len(TEXTS)) if zlib.crc32(str(i).encode()) % 10}
     tokens = [re.findall(SPACE_WORD, lower(t)) + ["\n"] for t in TEXTS]
     count = Counter(w for i in training for w in tokens[i])
@@ -205,7 +206,18 @@ def test_base_scores_equal_plain_counts(spark, table):
         r = got[i]
         assert (r.training, r.n_tokens, r.n_known, r.train_tokens) == (i in training, len(words), sum(w in count for w in words), total)
         assert r.base_score == pytest.approx(sum(np.log10((count[w] + 0.1) / below) for w in words))
-        assert r.score < 0
+    seen = table_of([TEXTS[i] or "" for i in training], 5)
+    for i, text in enumerate(TEXTS):
+        assert got[i].score == pytest.approx(slow_log10(seen, (text or "").encode(), 5))
+
+
+def test_scores_without_training_or_documents(spark):
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([(1, "ab"), (1, None), (None, "ab")], "doc_id long, text string")
+    got = score_documents(rows, F.lit(None).cast("boolean")).collect()
+    assert sorted(r.score for r in got) == pytest.approx([3 * np.log10(1 / 256)] * 2 + [np.log10(1 / 256)])
+    assert {(r.n_known, r.train_tokens) for r in got} == {(0, 0)}
+    assert score_documents(rows.limit(0), F.lit(True)).collect() == []
 
 
 # --- shards ------------------------------------------------------------------------------------------
