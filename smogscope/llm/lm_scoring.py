@@ -122,9 +122,15 @@ class Lookup:
 
 
 def _common(values: DataFrame, key: str, seen: str, table: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and values of the rows that make up more than ``1 / table`` of all occurrences: fewer than ``table``."""
-    total = values.agg(F.coalesce(F.sum(seen), F.lit(0))).first()[0]
-    common = values.where(F.col(seen) * F.lit(table) > F.lit(total)).select(key, "value").toArrow().sort_by(key)
+    """Keys and values of the most frequent rows, at most ``table`` of them."""
+    octave = F.floor(F.log2(seen) * 8)
+    least, kept = 1 << 10, 0
+    for size, count in sorted(values.groupBy(octave).count().collect(), reverse=True):  # at most 8 groups for each doubling
+        kept += count
+        if kept > table:
+            break
+        least = size
+    common = values.where(octave >= F.lit(least)).select(key, "value").toArrow().sort_by(key)
     return common.column(key).to_numpy(), common.column("value").to_numpy()
 
 
@@ -149,7 +155,7 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
-def score_documents(docs: DataFrame, training: Column, order: int = 5, table: int = 1 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, order: int = 5, table: int = 1 << 22) -> DataFrame:
     """Score every row of ``docs`` (columns ``doc_id`` and ``text``), learning from those where ``training`` holds.
 
     Returns ``doc_id``, ``training``, ``n_tokens`` (words and one end), ``n_known``
@@ -159,9 +165,9 @@ def score_documents(docs: DataFrame, training: Column, order: int = 5, table: in
     Rows that share an id are scored separately.  Without training texts no word is
     known and all bytes are equally likely.
 
-    Common words and grams are looked up in tables that every task holds: what is in one
-    makes up more than ``1 / table`` of all occurrences, so there are fewer than ``table``.
-    All others are joined with their values; none of them can be a hot key there.
+    The most frequent words and grams, at most ``table`` of each, are looked up in tables that every
+    task holds (about 30 bytes an entry).  All others are joined with their values.  Each of them makes up a small
+    part of all occurrences, so none can be a hot key there.
     """
     if not 0 < order < 7:
         raise ValueError("order must be from 1 to 6")
