@@ -15,16 +15,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogscope.plans import alerts as al
 from smogscope.plans import calendar_stats as cs
+from smogscope.plans import comovement as cm
 from smogscope.plans import county_rankings as cr
 from smogscope.plans import export_current as ec
 from smogscope.plans import export_history as eh
 from smogscope.plans import export_summaries as es
 from smogscope.plans import exposure as ex
 from smogscope.plans import ingest as ig
+from smogscope.plans import log_index as li
 from smogscope.plans import profiles as pf
 from smogscope.plans import readings_filters as rf
+from smogscope.plans import releases as rl
 from smogscope.plans import reports as rp
+from smogscope.plans import rollups as ru
 from smogscope.plans import weekly_changes as wc
 from smogscope.plans import words as wd
 from smogscope.session import work_dir
@@ -378,6 +383,27 @@ def readings_export_reconciliation(spark: SparkSession, data_dir: str, out: str
     return es.reconciliation(points)
 
 
+def yearly_release_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish yearly releases of the readings to ``<out>/releases`` and return what changed in each."""
+    return rl.publish_releases(read_export(spark, data_dir), f"{out or work_dir(spark, 'yearly_release_changes')}/releases")
+
+
+def export_summary_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store a summary of each monitor site and year in ``<out>/summaries`` and add them up by county, state and overall."""
+    path = f"{out or work_dir(spark, 'export_summary_rollup')}/summaries"
+    ru.site_summaries(read_export(spark, data_dir)).write.parquet(path)
+    return ru.roll_up(spark.read.parquet(path))
+
+
+def log_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the search index of the station logs to ``<out>/index`` and return it."""
+    return li.write_index(read_note_lines(spark, data_dir), f"{out or work_dir(spark, 'log_index')}/index")
+
+
+def county_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cm.county_comovement(_readings(spark, data_dir))
+
+
 # --- exposure ------------------------------------------------------------------------------
 
 def export_asof_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,6 +418,10 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.pollution_episodes(_readings(spark, data_dir))
 
 
+def aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return al.alerts(al.alert_points(_readings(spark, data_dir)))
+
+
 def regional_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.regional_episodes(_readings(spark, data_dir))
 
