@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogscope.functions.calendar import utc_date
@@ -57,19 +57,31 @@ def regional_episodes(readings: DataFrame) -> DataFrame:
     """
     day = lambda time: F.floor(F.col(time) / F.lit(DAY_MS))
     state = F.substring("county", 1, 3).alias("state")
-    totals = [F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("top").alias("top")]
+    keys, block = ["county", "first", "last"], ["level", "block"]
     daily = with_aqi(readings).groupBy("county", day("epoch_ms").alias("day")).agg(
         F.count("*").alias("n"), F.sum("aqi").alias("total"), F.max("aqi").alias("top"))
-    facts = day_blocks(daily, ["county"], "day", totals).select(state, F.col("county").alias("other"), "level", "block", "n", "total", "top")
+    # A county counts in the block that holds its first day within an episode: there, its day before lies ahead of the episode.
+    earlier = Window.partitionBy("county").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    high = F.col("top") > F.lit(UNHEALTHY)
+    never = F.lit(-1 << 62)
+    dated = daily.select(
+        "county", "day", "n", "total", F.coalesce(F.max("day").over(earlier), never).alias("before"),
+        F.when(high, F.coalesce(F.max(F.when(high, F.col("day"))).over(earlier), never)).alias("high_before"))
+    facts = day_blocks(dated, ["county"], "day", [F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("before").alias("before"),
+                                                  F.min("high_before").alias("high_before")])
+    regional = facts.groupBy(state, *block, "before", "high_before").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.count("*").alias("counties"))
     episodes = pollution_episodes(readings).select("county", state, day("start_ms").alias("first"), day("end_ms").alias("last"))
     pieces = episodes.select("*", F.inline(covering_blocks(F.col("first"), F.col("last"))))
-    met = (
-        pieces.join(facts, ["state", "level", "block"]).where("county <> other")
-        .groupBy("county", "first", "last", "other").agg(*totals)
-        .groupBy("county", "first", "last").agg(
-            F.sum("n").alias("readings"), F.count("*").alias("counties"), F.count_if(F.col("top") > F.lit(UNHEALTHY)).alias("high_counties"),
-            (F.sum("total") / F.sum("n")).alias("mean_aqi"))
-    )
+    begins = lambda before: F.when(F.col(before) < F.col("first"), F.col("counties")).otherwise(0)
+    around = pieces.join(regional, ["state", *block]).select(
+        *keys, "n", "total", begins("before").alias("counties"), begins("high_before").alias("high_counties"))
+    own = pieces.join(facts, ["county", *block]).select(
+        *keys, -F.col("n"), -F.col("total"), -F.when(F.col("before") < F.col("first"), 1).otherwise(0),
+        -F.when(F.col("high_before") < F.col("first"), 1).otherwise(0))
+    met = around.union(own).groupBy(*keys).agg(
+        F.sum("n").alias("readings"), F.sum("counties").alias("counties"), F.sum("high_counties").alias("high_counties"),
+        (F.sum("total") / F.nullif(F.sum("n"), F.lit(0))).alias("mean_aqi"))
     date = lambda number: F.date_from_unix_date(F.col(number).cast("int"))
     count = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
     return episodes.join(met, ["county", "first", "last"], "left").select(

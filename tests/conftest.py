@@ -10,6 +10,24 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def joined_rows(df) -> int:
+    """How many rows the joins of a query put out while it runs."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            if kind.endswith("JoinExec"):
+                rows += node.metrics().apply("numOutputRows").value()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="smogscope-tests-")

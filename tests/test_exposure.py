@@ -10,7 +10,7 @@ from smogscope.operators.intervals import covering_blocks
 from smogscope.operators.timelines import DAY_MS, latest_before, merge_episodes, trailing
 from smogscope.plans import exposure as ex
 
-from .conftest import data_root
+from .conftest import data_root, joined_rows
 from .oracle import assert_same
 
 CASES = {
@@ -90,3 +90,11 @@ def test_blocks_cover_each_day_once(spark):
 def test_interval_join_compares_no_pairs(spark):
     plan = jobs.regional_episodes(spark, f"{data_root()}/sf0.01")._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_episodes_do_not_meet_every_county_of_their_state(spark):
+    """Made-up readings: 60 counties with 20 episodes each.  An episode takes a few sums, not a row of every other county."""
+    rows = [(f"G01{c:03}", 150, 10 * e * DAY_MS) for c in range(60) for e in range(20)]
+    found = ex.regional_episodes(spark.createDataFrame(rows, "county string, aqi int, epoch_ms long"))
+    assert joined_rows(found) <= 5 * len(rows)
+    assert {(r.readings, r.counties, r.high_counties, r.mean_aqi) for r in found.collect()} == {(59, 59, 59, 150.0)}
