@@ -17,7 +17,7 @@ from smogscope.plans.ingest import export_epoch_ms, export_reason
 from smogscope.sources.tables import read_export, read_readings
 from smogscope.streaming import episodes as se
 
-from .conftest import data_root
+from .conftest import data_root, joined_rows
 from .oracle import assert_same, duck_rows
 from .test_streaming import land
 
@@ -119,6 +119,19 @@ def test_constant_counties_have_no_correlation(spark):
         ("G10a", "G10b"): pytest.approx(-1), ("G10a", "G10c"): None, ("G10b", "G10c"): None}
 
 
+def test_comovement_of_many_counties_joins_no_weeks(spark):
+    """Made-up readings of 40 counties over 60 weeks, in one block and in several; one county changes only in its last week."""
+    rng = random.Random(2)
+    rows = [(f"G10{c:02}", 5 + (w == 60) * 1000 if c == 0 else rng.randrange(99), w * 7 * DAY_MS) for c in range(40) for w in range(1, 61) if c != 1 or w < 60]
+    readings = spark.createDataFrame(rows, "county string, aqi int, epoch_ms long")
+    whole, parts = cm.county_comovement(readings), cm.county_comovement(readings, block_counties=9)
+    assert joined_rows(whole) + joined_rows(parts) <= 80
+    found = {(r.county_a, r.county_b): (r.weeks, r.correlation) for r in whole.collect()}
+    assert len(found) == 40 * 39 // 2 and found["G1000", "G1001"] == (59, None)
+    again = {(r.county_a, r.county_b): (r.weeks, r.correlation) for r in parts.collect()}
+    assert again.keys() == found.keys() and all(again[k] == pytest.approx(found[k]) for k in found if None not in found[k])
+
+
 def test_one_word_is_looked_up_by_a_pushed_filter(spark, scratch_dir):
     out = f"{scratch_dir}/{uuid.uuid4().hex}"
     lines = spark.createDataFrame([("a", 2, "x y x"), ("a", 1, "x"), ("b", 1, "y"), ("b", 2, "")], "path string, line_no long, value string")
