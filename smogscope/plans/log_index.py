@@ -10,17 +10,29 @@ from smogscope.plans.words import TOKENIZE_SQL
 
 INDEX_SCHEMA = "word string, path string, n bigint, line_nos array<bigint>"
 
+#: Text for one task: its words take about 30 times as many bytes while they are gathered.
+TASK_CHARS = 4 << 20
 
-def log_index(lines: DataFrame) -> DataFrame:
-    """word, path, n, line_nos: how often each file holds a word, and the lines that do, ascending and each once."""
+
+def log_index(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """word, path, n, line_nos: how often each file holds a word, and the lines that do, ascending and each once.
+
+    The words of a file are gathered by ``tasks`` tasks, by default one for every ``TASK_CHARS`` characters of text.
+    """
     found = lines.select(F.explode(token_array("value")).alias("word"), "path", "line_no")
-    by_line = found.groupBy("word", "path", "line_no").agg(F.count("*").alias("n"))
+    by_line = found.repartition(tasks or count_tasks(lines), "word", "path").groupBy("word", "path", "line_no").agg(F.count("*").alias("n"))
     return by_line.groupBy("word", "path").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
 
 
+def count_tasks(lines: DataFrame) -> int:
+    """How many tasks should share the work, so that each needs the same memory however much text there is."""
+    return 1 + (lines.agg(F.sum(F.length("value"))).first()[0] or 0) // TASK_CHARS
+
+
 def write_index(lines: DataFrame, path: str) -> DataFrame:
     """Write the index to the new folder ``path``, in the order of its words, and return it as written."""
-    log_index(lines).orderBy("word", "path").write.parquet(path)
+    tasks = count_tasks(lines)
+    log_index(lines, tasks).repartitionByRange(tasks, "word", "path").sortWithinPartitions("word", "path").write.parquet(path)
     return read_index(lines.sparkSession, path)
 
 

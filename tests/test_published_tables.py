@@ -139,3 +139,12 @@ def test_one_word_is_looked_up_by_a_pushed_filter(spark, scratch_dir):
     found = li.find_word(spark, out, "x")
     assert [tuple(r) for r in found.collect()] == [("x", "a", 3, [1, 2])]
     assert "EqualTo(word,x)" in found._jdf.queryExecution().toString()
+
+
+def test_more_text_is_indexed_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(li, "TASK_CHARS", 100)
+    out = f"{scratch_dir}/{uuid.uuid4().hex}"
+    lines = spark.createDataFrame([("a", i, f"w{i:04} w{i:04} all") for i in range(200)], "path string, line_no long, value string")
+    found = li.write_index(lines, out)
+    assert len(found.inputFiles()) > 20
+    assert {r.word: (r.n, r.line_nos) for r in found.collect()} == {f"w{i:04}": (2, [i]) for i in range(200)} | {"all": (200, list(range(200)))}
