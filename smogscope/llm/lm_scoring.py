@@ -97,17 +97,20 @@ def gram_scores(grams: DataFrame, order: int) -> DataFrame:
 
 
 class Lookup:
-    """Values of 64-bit keys, which must be sorted.
+    """Values of 64-bit keys, which must be sorted and end with a mark (see :func:`closed`).
 
-    Most keys are found at a place computed from the key; the others by binary search.
+    Most keys are found at a place computed from the key; the others by binary search.  The arrays are
+    used as they are, so the tasks of an executor hold no second copy of a table.
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.keys = np.append(keys, np.iinfo(np.int64).max)
-        self.values = np.append(values, 0.0)
-        self.shift = np.uint64(63 - len(keys).bit_length())
-        self.places = np.full(1 << (64 - int(self.shift)), len(keys), np.int32)
-        self.places[self._place(keys)] = np.arange(len(keys))
+        self.keys, self.values = keys, values
+        size = len(keys) - 1
+        self.shift = np.uint64(63 - size.bit_length())
+        self.places = np.full(1 << (64 - int(self.shift)), size, np.int32)
+        for lo in range(0, size, BLOCK):
+            hi = min(lo + BLOCK, size)
+            self.places[self._place(keys[lo:hi])] = np.arange(lo, hi, dtype=np.int32)
 
     def _place(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift  # Fibonacci hashing
@@ -121,8 +124,13 @@ class Lookup:
         return np.where(found, self.values[at], 0.0), found
 
 
+def closed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their values with the end mark that :class:`Lookup` needs."""
+    return np.append(keys, np.iinfo(np.int64).max), np.append(values, 0.0)
+
+
 def _common(values: DataFrame, key: str, seen: str, table: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and values of the most frequent rows, at most ``table`` of them."""
+    """Keys and values of the most frequent rows, at most ``table`` of them, for :class:`Lookup`."""
     octave = F.floor(F.log2(seen) * 8)
     least, kept = 1 << 10, 0
     for size, count in sorted(values.groupBy(octave).count().collect(), reverse=True):  # at most 8 groups for each doubling
@@ -131,7 +139,7 @@ def _common(values: DataFrame, key: str, seen: str, table: int) -> tuple[np.ndar
             break
         least = size
     common = values.where(octave >= F.lit(least)).select(key, "value").toArrow().sort_by(key)
-    return common.column(key).to_numpy(), common.column("value").to_numpy()
+    return closed(common.column(key).to_numpy(), common.column("value").to_numpy())
 
 
 def _score_grams(parts: list[bytes], order: int, known: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

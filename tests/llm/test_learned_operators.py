@@ -13,6 +13,7 @@ from smogscope.llm.html_dom import read_page
 from smogscope.llm.html_text import learn_layout, main_text
 from smogscope.llm.importance_resampling import resample
 from smogscope.llm.language_id import language_of, learn_languages
+from smogscope.llm.lm_scoring import Lookup, closed
 from smogscope.llm.packing import LevelPacker, default_encoding, load_encoding, pack, token_ids
 from tests.llm.rows import TEXTS, documents, prose
 
@@ -192,3 +193,12 @@ def test_silent_elements_end_before_the_page_text(page):
 def test_stray_quotes_and_inline_images_stay_inside_their_line():
     page = """<p title='it's'>Text <img src="a.png" alt="x > y"> goes on<input value=1>.</p><p class="b"">More</p><a href=x/>end"""
     assert [n.text for n in read_page(page) if not n.tag] == ["Text goes on.", "More", "end"]
+
+
+def test_lookup_uses_its_table_without_a_copy():
+    keys, values = closed(np.array([-5, 0, 3, 1 << 40]), np.array([0.5, 1.0, 1.5, 2.0]))
+    table = Lookup(keys, values)
+    assert table.keys is keys and table.values is values
+    found, hit = table.find(np.array([3, 4, -5, 1 << 40, np.iinfo(np.int64).max]))
+    assert found.tolist() == [1.5, 0, 0.5, 2.0, 0] and hit.tolist() == [True, False, True, True, False]
+    assert not Lookup(*closed(keys[:0], values[:0])).find(keys)[1].any()
